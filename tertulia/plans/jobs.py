@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tertulia import DEFAULT_AS_OF
+from tertulia.operators import cleanse as C
+from tertulia.operators import integrity as I
+from tertulia.operators import merge as M
 from tertulia.operators import reports as R
+from tertulia.plans import warehouse as W
 from tertulia.plans.warehouse import Warehouse, build_warehouse
-from tertulia.session import shared_dir
+from tertulia.session import scratch_path, shared_dir
+from tertulia.sources.warehouse import write_table
 from tertulia.sources.tables import read_raw, read_raw_tables
 
 _CACHE: dict[tuple, Warehouse] = {}
@@ -224,3 +229,147 @@ def _saved(spark: SparkSession, df: DataFrame, name: str, report_dir: str | None
     path = f"{folder.rstrip('/')}/{name}"
     export_report(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# --- cleansing and upserts -----------------------------------------------------------------
+
+_ENTITY_TABLES = ["users", "chats", "members", "messages", "reactions", "bookings", "booking_events"]
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return read_raw_tables(spark, tables_dir, _ENTITY_TABLES)
+
+
+def unfiltered_upserts(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Every entity cleansed and upserted on its own, without parent filtering or quarantine."""
+    raw = _raw(spark, tables_dir)
+    out = {
+        "dim_users": M.upsert_users(None, C.clean_users(raw["users"], as_of)),
+        "dim_chats": M.upsert_chats(None, C.clean_chats(raw["chats"], as_of)),
+        "bridge_chat_members": M.upsert_members(None, C.clean_members(raw["members"], as_of)),
+        "fact_messages": M.upsert_messages(None, C.clean_messages(raw["messages"], as_of)),
+        "fact_bookings": M.upsert_bookings(None, C.clean_bookings(raw["bookings"], as_of)),
+        "fact_booking_events": M.upsert_booking_events(None, C.clean_booking_events(raw["booking_events"], as_of)),
+    }
+    out["fact_reactions"] = M.upsert_reactions(None, C.clean_reactions(raw["reactions"], out["fact_messages"], as_of))
+    return out
+
+
+def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.normalize_timestamps(_raw(spark, tables_dir))
+
+
+def clean_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.clean_users(read_raw(spark, tables_dir, "users"))
+
+
+def clean_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.clean_chats(read_raw(spark, tables_dir, "chats"))
+
+
+def clean_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.clean_members(read_raw(spark, tables_dir, "members"))
+
+
+def clean_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.clean_messages(read_raw(spark, tables_dir, "messages"))
+
+
+def clean_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed reactions with the chat of their message in the (unfiltered) message fact."""
+    messages = M.upsert_messages(None, C.clean_messages(read_raw(spark, tables_dir, "messages")))
+    return C.clean_reactions(read_raw(spark, tables_dir, "reactions"), messages)
+
+
+def clean_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.clean_bookings(read_raw(spark, tables_dir, "bookings"))
+
+
+def clean_booking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.clean_booking_events(read_raw(spark, tables_dir, "booking_events"))
+
+
+def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    messages = M.upsert_messages(None, C.clean_messages(raw["messages"]))
+    return C.reject_report(raw, messages)
+
+
+def upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.upsert_users(None, C.clean_users(read_raw(spark, tables_dir, "users")))
+
+
+def upsert_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.upsert_chats(None, C.clean_chats(read_raw(spark, tables_dir, "chats")))
+
+
+def upsert_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.upsert_members(None, C.clean_members(read_raw(spark, tables_dir, "members")))
+
+
+def upsert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.upsert_messages(None, C.clean_messages(read_raw(spark, tables_dir, "messages")))
+
+
+def upsert_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.upsert_reactions(None, clean_reactions(spark, tables_dir))
+
+
+def upsert_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.upsert_bookings(None, C.clean_bookings(read_raw(spark, tables_dir, "bookings")))
+
+
+def upsert_booking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.upsert_booking_events(None, C.clean_booking_events(read_raw(spark, tables_dir, "booking_events")))
+
+
+def check_constraints(spark: SparkSession, tables_dir: str, violations_dir: str | None = None) -> DataFrame:
+    """Constraint violation counts of the upserted tables; the offending rows are saved beside them."""
+    tables = unfiltered_upserts(spark, tables_dir)
+    folder = violations_dir or scratch_path(spark, "violations")
+    I.constraint_violations(tables).write.mode("overwrite").parquet(folder)
+    return I.check_constraints(tables)
+
+
+# --- loads ---------------------------------------------------------------------------------
+
+
+def full_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the seven raw entities into a durable warehouse and report rows loaded per entity."""
+    root = warehouse_dir or scratch_path(spark, "warehouse")
+    wh = W.full_load(spark, _raw(spark, tables_dir), root)
+    return W.load_counts_frame(spark, wh, tuple(_ENTITY_TABLES))
+
+
+def core_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Users, chats, members and messages with strict message validation and owner-overwriting upserts.
+
+    Fails with :class:`tertulia.operators.cleanse.InvalidMessageError`, writing
+    no message, when any message row is invalid.
+    """
+    root = warehouse_dir or scratch_path(spark, "warehouse")
+    core = ("dim_users", "dim_chats", "bridge_chat_members", "fact_messages")
+    raw = _raw(spark, tables_dir)
+    # Validate before anything is written, so a bad batch leaves no table behind.
+    C.clean_messages(raw["messages"], strict=True)
+    wh = W.full_load(spark, raw, root, tables=core, strict_messages=True, overwrite_owner=True)
+    return W.load_counts_frame(spark, wh, ("users", "chats", "members", "messages"))
+
+
+def cascade_delete(spark: SparkSession, tables_dir: str, chat_ids=(1,), user_ids=None,
+                   warehouse_dir: str | None = None) -> DataFrame:
+    """Remove chats and users with the schema's on-delete rules; report table sizes before and after.
+
+    ``user_ids`` defaults to the three users with most messages (ties by lower
+    id). The resulting tables are written as a new warehouse version.
+    """
+    wh = warehouse_for(spark, tables_dir)
+    if user_ids is None:
+        top = R.top_users(wh.users, wh.messages, wh.reactions, k=3)
+        user_ids = top.select("user_id")
+    after, nulled = I.cascade_delete(wh.tables, chat_ids=chat_ids, user_ids=user_ids)
+    root = warehouse_dir or scratch_path(spark, "warehouse")
+    for name in W.LOAD_ORDER:
+        write_table(after[name], root, name)
+    written = W.read_warehouse(spark, root)
+    return I.table_sizes_before_after(wh.tables, written.tables, nulled)

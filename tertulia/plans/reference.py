@@ -34,3 +34,9 @@ def over_warehouse(query_sql: str) -> str:
 def report_sql(name: str) -> str:
     """The reference SQL of a warehouse report, over the raw tables."""
     return over_warehouse(_read(_OPERATORS / "reports_sql" / f"{name}.sql"))
+
+
+def sql_for(module_dir: str, name: str) -> str:
+    """Reference SQL kept beside a module (``operators/<x>_sql`` or ``plans/<x>_sql``), over the raw tables."""
+    base = _PLANS.parent / module_dir
+    return over_warehouse(_strip_comments(_read(base / f"{name}.sql")))

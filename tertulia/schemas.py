@@ -62,6 +62,11 @@ WAREHOUSE_DDL = {
 }
 
 
+def ddl_columns(ddl: str) -> list[str]:
+    """Column names of a flat DDL string, without needing a Spark session."""
+    return [part.strip().split(" ", 1)[0] for part in ddl.split(",")]
+
+
 def raw_schema(name: str) -> StructType:
     return StructType.fromDDL(RAW_DDL[name])
 
@@ -92,7 +97,7 @@ class TableModel:
 
     @property
     def columns(self) -> list[str]:
-        return warehouse_schema(self.name).fieldNames()
+        return ddl_columns(WAREHOUSE_DDL[self.name])
 
     @property
     def updated(self) -> tuple[str, ...]:
