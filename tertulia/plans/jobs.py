@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tertulia import DEFAULT_AS_OF
+from tertulia.functions.timeparse import utc_date, utc_hour
+from tertulia.operators import bookings as B
 from tertulia.operators import cleanse as C
 from tertulia.operators import integrity as I
 from tertulia.operators import merge as M
@@ -23,7 +25,7 @@ from tertulia.operators import reports as R
 from tertulia.plans import warehouse as W
 from tertulia.plans.warehouse import Warehouse, build_warehouse
 from tertulia.session import scratch_path, shared_dir
-from tertulia.sources.warehouse import write_table
+from tertulia.sources.warehouse import append_rows, write_table
 from tertulia.sources.tables import read_raw, read_raw_tables
 
 _CACHE: dict[tuple, Warehouse] = {}
@@ -373,3 +375,59 @@ def cascade_delete(spark: SparkSession, tables_dir: str, chat_ids=(1,), user_ids
         write_table(after[name], root, name)
     written = W.read_warehouse(spark, root)
     return I.table_sizes_before_after(wh.tables, written.tables, nulled)
+
+
+# --- bookings ------------------------------------------------------------------------------
+
+
+def detect_booking_intent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.detect_booking_intent(warehouse_for(spark, tables_dir).messages)
+
+
+def classify_booking_type(spark: SparkSession, tables_dir: str, precedence: str = "worker") -> DataFrame:
+    return B.classify_booking_type(warehouse_for(spark, tables_dir).messages, precedence)
+
+
+def extract_booking_date(spark: SparkSession, tables_dir: str, explicit: bool = True) -> DataFrame:
+    return B.extract_booking_date(warehouse_for(spark, tables_dir).messages, explicit)
+
+
+def _scratch_warehouse(spark: SparkSession, wh: Warehouse, tables: tuple[str, ...], root: str | None) -> str:
+    """A durable copy of some warehouse tables to append to, when no warehouse folder is given."""
+    if root is not None:
+        return root
+    root = scratch_path(spark, "warehouse")
+    for name in tables:
+        write_table(wh[name], root, name)
+    return root
+
+
+def create_bookings(spark: SparkSession, tables_dir: str, trigger: str = "keyword",
+                    warehouse_dir: str | None = None) -> DataFrame:
+    """Book every triggering message not yet booked and append the bookings and events."""
+    wh = warehouse_for(spark, tables_dir)
+    created = B.create_bookings(wh.messages, wh.bookings, wh.events, trigger).checkpoint(eager=True)
+    root = _scratch_warehouse(spark, wh, ("fact_bookings", "fact_booking_events"), warehouse_dir)
+    new_b, new_e = B.new_booking_rows(created)
+    append_rows(new_b, root, "fact_bookings")
+    append_rows(new_e, root, "fact_booking_events")
+    return created
+
+
+def booking_confirmations(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """One bot confirmation per booking, appended to the message fact."""
+    wh = warehouse_for(spark, tables_dir)
+    out = B.booking_confirmations(wh.bookings, wh.messages).checkpoint(eager=True)
+    root = _scratch_warehouse(spark, wh, ("fact_messages",), warehouse_dir)
+    rows = out.select(
+        "message_id", "chat_id", "sender_id", "body", F.length("body").cast("int").alias("message_length"),
+        "created_at", F.lit(None).cast("timestamp").alias("edited_at"), F.lit(None).cast("long").alias("reply_to_id"),
+        utc_date(F.col("created_at")).alias("created_day"), utc_hour(F.col("created_at")).alias("created_hour"),
+    )
+    append_rows(rows, root, "fact_messages")
+    return out
+
+
+def booking_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, tables_dir)
+    return B.booking_details(wh.bookings, wh.events)

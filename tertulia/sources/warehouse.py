@@ -175,6 +175,24 @@ def write_table(
     return version
 
 
+def append_rows(df: DataFrame, root: str, name: str) -> int:
+    """Append rows to a warehouse table, rewriting only the day partitions they fall in.
+
+    The touched days are read from the current version and written again
+    together with the new rows as the next version; every other day keeps
+    its files. Returns the new version.
+    """
+    spark = df.sparkSession
+    store = TableStore(root, name)
+    part = store.partition_by
+    if part is None:
+        return write_table(read_table(spark, root, name).unionByName(df), root, name)
+    # One row per touched day: bounded by the number of days in the batch.
+    days = [r[0] for r in df.select(part).distinct().collect()]
+    current = read_table(spark, root, name).filter(F.col(part).isin(days))
+    return write_table(current.unionByName(df.select(*store.schema().fieldNames())), root, name, replace_days=days)
+
+
 def export_report(df: DataFrame, path: str) -> None:
     """Save a report folder, replacing the previous copy of that report.
 
