@@ -21,6 +21,7 @@ from tertulia.operators import bookings as B
 from tertulia.operators import cleanse as C
 from tertulia.operators import integrity as I
 from tertulia.operators import merge as M
+from tertulia.operators import operations as O
 from tertulia.operators import reports as R
 from tertulia.plans import warehouse as W
 from tertulia.plans.warehouse import Warehouse, build_warehouse
@@ -431,3 +432,107 @@ def booking_confirmations(spark: SparkSession, tables_dir: str, warehouse_dir: s
 def booking_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse_for(spark, tables_dir)
     return B.booking_details(wh.bookings, wh.events)
+
+
+# --- application-table operations ----------------------------------------------------------
+
+
+def list_page(spark: SparkSession, tables_dir: str, page: int = 3) -> DataFrame:
+    return O.list_page(warehouse_for(spark, tables_dir).tables, page)
+
+
+def list_child_pages(spark: SparkSession, tables_dir: str, page: int = 2, page_size: int = 50) -> DataFrame:
+    wh = warehouse_for(spark, tables_dir)
+    return O.list_child_pages(wh.members, wh.messages, wh.reactions, page, page_size)
+
+
+def page_totals(spark: SparkSession, tables_dir: str, page_size: int = 250) -> DataFrame:
+    return O.page_totals(warehouse_for(spark, tables_dir).tables, page_size)
+
+
+def lookup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.lookup_by_key(warehouse_for(spark, tables_dir).users, read_raw(spark, tables_dir, "user_requests"))
+
+
+def register_users(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply sign-up requests and append the created users to the user dimension."""
+    wh = warehouse_for(spark, tables_dir)
+    outcomes, created = O.register_users(wh.users, read_raw(spark, tables_dir, "user_requests"))
+    outcomes = outcomes.checkpoint(eager=True)
+    root = _scratch_warehouse(spark, wh, ("dim_users",), warehouse_dir)
+    new_users = created.select(
+        "user_id", "handle", F.coalesce("display_name", F.lit("")).alias("display_name"),
+        F.lit(DEFAULT_AS_OF).cast("timestamp").alias("created_at"),
+    )
+    append_rows(new_users, root, "dim_users")
+    return outcomes
+
+
+def create_chats(spark: SparkSession, requests: DataFrame, request_members: DataFrame,
+                 warehouse_dir: str) -> DataFrame:
+    """Create chats and their member rows from request tables and append them to the warehouse."""
+    outcomes, chats, members = O.create_chats(requests, request_members)
+    outcomes = outcomes.checkpoint(eager=True)
+    append_rows(chats, warehouse_dir, "dim_chats")
+    append_rows(members, warehouse_dir, "bridge_chat_members")
+    return outcomes
+
+
+def append_messages(spark: SparkSession, tables_dir: str, requests: DataFrame,
+                    warehouse_dir: str | None = None) -> DataFrame:
+    """Accept message requests, append the created ones to the message fact; outcome per request."""
+    wh = warehouse_for(spark, tables_dir)
+    result = O.append_messages(wh.chats, wh.users, wh.messages, requests).checkpoint(eager=True)
+    root = _scratch_warehouse(spark, wh, ("fact_messages",), warehouse_dir)
+    created = result.filter(F.col("outcome") == "created")
+    body = F.coalesce(F.col("body"), F.lit(""))
+    at = F.lit(DEFAULT_AS_OF).cast("timestamp")
+    append_rows(created.select(
+        "message_id", "chat_id", "sender_id", body.alias("body"), F.length(body).cast("int").alias("message_length"),
+        at.alias("created_at"), F.lit(None).cast("timestamp").alias("edited_at"), "reply_to_id",
+        utc_date(at).alias("created_day"), utc_hour(at).alias("created_hour"),
+    ), root, "fact_messages")
+    return result.select("seq", "outcome", "message_id")
+
+
+def apply_reaction_changes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Outcome of each ordered add/remove request; the resulting reaction keys are saved."""
+    wh = warehouse_for(spark, tables_dir)
+    out = O.apply_reaction_changes(wh.reactions, wh.messages, read_raw(spark, tables_dir, "reaction_changes"))
+    out = out.checkpoint(eager=True)
+    O.reaction_state_after(wh.reactions, out).write.mode("overwrite").parquet(
+        state_dir or scratch_path(spark, "reactions"))
+    return out.select("seq", "outcome", "present_after")
+
+
+def toggle_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, tables_dir)
+    return O.toggle_reactions(wh.reactions, wh.messages, read_raw(spark, tables_dir, "reaction_changes"))
+
+
+def reaction_tally(spark: SparkSession, tables_dir: str, viewer: int = 2) -> DataFrame:
+    return O.reaction_tally(warehouse_for(spark, tables_dir).reactions, viewer)
+
+
+def chat_timeline(spark: SparkSession, tables_dir: str, viewer: int = 2, n: int = 100) -> DataFrame:
+    wh = warehouse_for(spark, tables_dir)
+    return O.chat_timeline(wh.messages, wh.reactions, viewer, n)
+
+
+def chat_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, tables_dir)
+    return O.chat_labels(wh.chats, wh.members, wh.users)
+
+
+def search_users(spark: SparkSession, tables_dir: str, searcher: int = 2, queries=O.DEFAULT_SEARCHES) -> DataFrame:
+    return O.search_users(warehouse_for(spark, tables_dir).users, searcher, queries)
+
+
+def classify_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, tables_dir)
+    return O.classify_subscriptions(read_raw(spark, tables_dir, "connection_events"), wh.chats, wh.members)
+
+
+def activity_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, tables_dir)
+    return O.activity_feed(wh.chats, wh.messages, wh.reactions, wh.bookings)
