@@ -20,7 +20,9 @@ from tertulia.functions.timeparse import utc_date, utc_hour
 from tertulia.operators import bookings as B
 from tertulia.operators import cleanse as C
 from tertulia.operators import integrity as I
+from tertulia.operators import logs as LG
 from tertulia.operators import merge as M
+from tertulia.operators import metrics as MT
 from tertulia.operators import operations as O
 from tertulia.operators import reports as R
 from tertulia.plans import warehouse as W
@@ -536,3 +538,71 @@ def classify_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def activity_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse_for(spark, tables_dir)
     return O.activity_feed(wh.chats, wh.messages, wh.reactions, wh.bookings)
+
+
+# --- metrics and logs ----------------------------------------------------------------------
+
+
+def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_raw(spark, tables_dir, "metric_samples")
+
+
+def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MT.select_series(_samples(spark, tables_dir))
+
+
+def gauge_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MT.gauge_by(_samples(spark, tables_dir))
+
+
+def counter_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MT.counter_rate(_samples(spark, tables_dir))
+
+
+def cpu_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MT.cpu_usage(_samples(spark, tables_dir))
+
+
+def histogram_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MT.histogram_quantile(_samples(spark, tables_dir))
+
+
+def rate_ratio(spark: SparkSession, tables_dir: str, scale: float = 1.0) -> DataFrame:
+    return MT.rate_ratio(_samples(spark, tables_dir), scale)
+
+
+def combine_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MT.combine_series(_samples(spark, tables_dir))
+
+
+def summarize_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MT.summarize_series(MT.cpu_usage(_samples(spark, tables_dir)))
+
+
+def route_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LG.route_logs(read_raw(spark, tables_dir, "log_lines"))
+
+
+def parse_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LG.parse_logs(LG.route_logs(read_raw(spark, tables_dir, "log_lines")))
+
+
+def tail_logs(spark: SparkSession, tables_dir: str, matchers=(("job", "=", "temporal"),), limit: int = 1000) -> DataFrame:
+    return LG.tail_logs(LG.route_logs(read_raw(spark, tables_dir, "log_lines")), matchers, limit)
+
+
+def apply_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep log lines of the last 168 hours and samples of the last 200 hours; write what is kept.
+
+    Kept rows are written partitioned by UTC day, so later retention runs
+    drop whole expired days by partition pruning.
+    """
+    logs = read_raw(spark, tables_dir, "log_lines")
+    samples = _samples(spark, tables_dir)
+    root = out_dir or scratch_path(spark, "retained")
+    for name, df, hours in (("log_lines", logs, 168), ("metric_samples", samples, 200)):
+        kept, _ = LG.apply_retention(df, hours)
+        kept.withColumn("day", utc_date(F.col("ts"))).write.mode("overwrite").partitionBy("day").parquet(
+            f"{root}/{name}")
+    return LG.retention_counts("log_lines", logs, 168).unionByName(
+        LG.retention_counts("metric_samples", samples, 200))

@@ -40,3 +40,8 @@ def sql_for(module_dir: str, name: str) -> str:
     """Reference SQL kept beside a module (``operators/<x>_sql`` or ``plans/<x>_sql``), over the raw tables."""
     base = _PLANS.parent / module_dir
     return over_warehouse(_strip_comments(_read(base / f"{name}.sql")))
+
+
+def raw_sql(module_dir: str, name: str) -> str:
+    """Reference SQL kept beside a module that reads the raw tables directly."""
+    return _strip_comments(_read(_PLANS.parent / module_dir / f"{name}.sql"))
