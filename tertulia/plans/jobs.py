@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import threading
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,12 @@ from tertulia.operators import merge as M
 from tertulia.operators import metrics as MT
 from tertulia.operators import operations as O
 from tertulia.operators import reports as R
+from tertulia.plans import loads as LD
 from tertulia.plans import warehouse as W
 from tertulia.plans.warehouse import Warehouse, build_warehouse
 from tertulia.session import scratch_path, shared_dir
-from tertulia.sources.warehouse import append_rows, write_table
+from tertulia.sources.warehouse import append_rows, read_table, write_table
+from tertulia.streaming import live as ST
 from tertulia.sources.tables import read_raw, read_raw_tables
 
 _CACHE: dict[tuple, Warehouse] = {}
@@ -606,3 +608,109 @@ def apply_retention(spark: SparkSession, tables_dir: str, out_dir: str | None =
             f"{root}/{name}")
     return LG.retention_counts("log_lines", logs, 168).unionByName(
         LG.retention_counts("metric_samples", samples, 200))
+
+
+# --- incremental loads and backfills -------------------------------------------------------
+
+
+def incremental_extract(spark: SparkSession, tables_dir: str, since: str | None = "2024-01-27T00:00:00Z",
+                        cursors: DataFrame | None = None) -> DataFrame:
+    """Cleansed rows of each entity changed since a time, 'watermark:auto' (per-entity cursors) or nothing."""
+    raw = _raw(spark, tables_dir)
+    start = LD.resolve_since(spark, since, cursors)
+    messages = M.upsert_messages(None, C.clean_messages(raw["messages"]))
+    return LD.extract_summary(LD.incremental_extract(raw, start, messages))
+
+
+def advance_watermarks(spark: SparkSession, tables_dir: str, since: str = "2024-01-27T00:00:00Z",
+                       root: str | None = None) -> DataFrame:
+    """Advance per-entity load cursors from the rows selected since a time; cursors never move back.
+
+    Starts from a cursor table holding only users = 2024-01-30 00:00 UTC when
+    no warehouse folder with cursors is given; the new cursors are written there.
+    """
+    root = root or scratch_path(spark, "warehouse")
+    cursors = read_table(spark, root, "etl_watermarks")
+    if cursors.isEmpty():
+        start = datetime(2024, 1, 30, tzinfo=timezone.utc)
+        cursors = spark.createDataFrame([("users", start, start)], "key string, value timestamp, updated_at timestamp")
+    raw = _raw(spark, tables_dir)
+    messages = M.upsert_messages(None, C.clean_messages(raw["messages"]))
+    selected = LD.incremental_extract(raw, LD.resolve_since(spark, since, None), messages)
+    new = LD.advance_watermarks(cursors, LD.cursor_candidates(selected), list(LD.INCREMENTAL_ENTITIES))
+    new = new.checkpoint(eager=True)
+    write_table(new, root, "etl_watermarks")
+    return read_table(spark, root, "etl_watermarks")
+
+
+def incremental_load(spark: SparkSession, tables_dir: str, since: str = "watermark:auto",
+                     warehouse_dir: str | None = None) -> DataFrame:
+    """Incremental run into a warehouse folder (a fresh one by default); rows loaded per entity."""
+    root = warehouse_dir or scratch_path(spark, "warehouse")
+    counts = LD.incremental_load(spark, _raw(spark, tables_dir), root, since)
+    return spark.createDataFrame([(e, int(counts.get(e, 0))) for e in LD.INCREMENTAL_ENTITIES],
+                                 "entity string, rows_loaded bigint")
+
+
+def backfill_messages(spark: SparkSession, tables_dir: str, ranges=None, page_size: int = 250,
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """Reload page ranges of chats' messages and their reactions.
+
+    Default ranges: pages 2-3 of chat 1, and page 1 of the chat with the
+    second most messages.
+    """
+    raw = _raw(spark, tables_dir)
+    if ranges is None:
+        messages = M.upsert_messages(None, C.clean_messages(raw["messages"]))
+        top = messages.groupBy("chat_id").count().orderBy(F.desc("count"), F.asc("chat_id")).limit(2).collect()
+        second = top[1]["chat_id"] if len(top) > 1 else None
+        ranges = [(1, 2, 3)] + ([(second, 1, None)] if second is not None else [])
+    root = warehouse_dir or scratch_path(spark, "warehouse")
+    return LD.backfill_messages(spark, raw, root, ranges, page_size)
+
+
+# --- streams -------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = scratch_path(spark, label)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_message_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "ingest")
+    return ST.stream_message_ingest(spark, tables_dir, warehouse_dir or out, checkpoint or ck)
+
+
+def stream_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "dedup")
+    return ST.stream_dedup(spark, tables_dir, out_dir or out, checkpoint or ck)
+
+
+def stream_fanout(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "fanout")
+    return ST.stream_fanout(spark, tables_dir, out_dir or out, checkpoint or ck)
+
+
+def stream_active_connections(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "connections")
+    return ST.stream_active_connections(spark, tables_dir, out_dir or out, checkpoint or ck)
+
+
+def stream_traffic_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         checkpoint: str | None = None) -> DataFrame:
+    out, ck = _stream_dirs(spark, "traffic")
+    return ST.stream_traffic_rates(spark, tables_dir, out_dir or out, checkpoint or ck)
+
+
+def stream_bookings(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                    checkpoint: str | None = None) -> DataFrame:
+    """Book keyword messages as they arrive, against the full load's bookings."""
+    wh = warehouse_for(spark, tables_dir)
+    out, ck = _stream_dirs(spark, "bookings")
+    root = _scratch_warehouse(spark, wh, ("fact_bookings", "fact_booking_events"), warehouse_dir)
+    return ST.stream_bookings(spark, tables_dir, root, checkpoint or ck, wh.chats, wh.users)
