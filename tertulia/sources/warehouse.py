@@ -86,20 +86,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     store = TableStore(root, name)
     schema = store.schema()
     version, entries = _current_manifest(spark, store)
-    if version is None or not entries:
-        return spark.createDataFrame([], schema)
     part = store.partition_by
+    days = [(d, v) for d, v in entries if d is not None]
+    if version is None or (part is not None and not days):
+        return spark.createDataFrame([], schema)
     if part is None:
-        (_, dv), = entries
+        dv = max(v for _, v in entries)
         return spark.read.schema(schema).parquet(f"{store.data_root}/version={dv}").select(*schema.fieldNames())
-    paths = [f"{store.data_root}/version={dv}/{part}={day.isoformat()}" for day, dv in entries]
+    paths = [f"{store.data_root}/version={dv}/{part}={day.isoformat()}" for day, dv in days]
     read_schema = StructType(list(schema.fields) + [StructField("version", IntegerType(), True)])
     df = spark.read.option("basePath", store.data_root).schema(read_schema).parquet(*paths)
     return df.select(*schema.fieldNames())
 
 
 def _write_manifest(spark: SparkSession, store: TableStore, version: int, entries: list[tuple]) -> None:
-    rows = [(d, int(v)) for d, v in entries]
+    # The row without a day records the version itself, so an empty table still has one.
+    rows = [(d, int(v)) for d, v in entries if d is not None] + [(None, int(version))]
     spark.createDataFrame(rows, _MANIFEST_DDL).coalesce(1).write.mode("error").parquet(
         f"{store.manifest_root}/version={version}"
     )
@@ -170,7 +172,7 @@ def write_table(
         manifest = [(d, version) for d in new_days]
     else:
         touched = set(replace_days)
-        manifest = [(d, v) for d, v in entries if d not in touched] + [(d, version) for d in new_days]
+        manifest = [(d, v) for d, v in entries if d is not None and d not in touched] + [(d, version) for d in new_days]
     _write_manifest(spark, store, version, manifest)
     return version
 
