@@ -27,7 +27,7 @@ from tertulia.operators import operations as O
 from tertulia.operators import reports as R
 from tertulia.plans import loads as LD
 from tertulia.plans import warehouse as W
-from tertulia.plans.warehouse import Warehouse, build_warehouse
+from tertulia.plans.warehouse import Warehouse
 from tertulia.session import scratch_path, shared_dir
 from tertulia.sources.warehouse import append_rows, read_table, write_table
 from tertulia.streaming import live as ST
@@ -38,15 +38,18 @@ _LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> Warehouse:
-    """The full-load warehouse of ``tables_dir``, built once per session and load time."""
+    """The full-load warehouse of ``tables_dir``, built once per session and load time.
+
+    The warehouse is written as partitioned Parquet under the shared folder,
+    so reports read it with partition and column pruning.
+    """
     key = (spark.sparkContext.applicationId, os.path.realpath(tables_dir), as_of)
     with _LOCK:
         wh = _CACHE.get(key)
         if wh is None:
-            shared_dir(spark)  # checkpoints need the shared folder
             raw = read_raw_tables(spark, tables_dir, [
                 "users", "chats", "members", "messages", "reactions", "bookings", "booking_events"])
-            wh = build_warehouse(raw, as_of)
+            wh = W.full_load(spark, raw, scratch_path(spark, "warehouse"), as_of)
             _CACHE[key] = wh
         return wh
 

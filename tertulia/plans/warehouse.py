@@ -202,27 +202,36 @@ def full_load(
     Each table is merged into its stored version, its foreign-key violations
     are quarantined beside it (with the rule broken), and it is written as a
     new version all-or-nothing; facts are partitioned by ``created_day``.
+    The merged table is persisted once and feeds both the table write and the
+    quarantine write; children then read their parents back from storage.
     Running the load again over the same input leaves the same warehouse and
     counts, because every upsert is idempotent. Returns the warehouse as
     written, with ``load_counts`` filled in.
     """
+    from pyspark import StorageLevel
+
+    from tertulia.sources.warehouse import manifest_of, read_entries
+
     loaded: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
     for table in tables:
         batch = cleansed_batch(table, raw, loaded, as_of, strict_messages=strict_messages)
         frozen = () if (table == "fact_messages" and overwrite_owner) else None
-        target = read_table(spark, root, table)
-        flagged = merged_batch(table, batch, loaded, target=target, frozen=frozen).checkpoint(eager=True)
+        known = manifest_of(spark, root, table)
+        target = read_entries(spark, root, table, *known)
+        flagged = merged_batch(table, batch, loaded, target=target if known[0] is not None else None, frozen=frozen)
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         kept = flagged.filter(F.col(BROKEN_COLUMN).isNull())
         obs = Observation(f"load_{table}")
-        write_table(kept, root, table, observation=obs,
-                    observed=[F.coalesce(F.sum(ROWS_COLUMN), F.lit(0)).alias("rows")])
+        version, entries = write_table(kept, root, table, observation=obs, known=known,
+                                       observed=[F.coalesce(F.sum(ROWS_COLUMN), F.lit(0)).alias("rows")])
         counts[ENTITY_OF[table]] = int(obs.get.get("rows", 0) or 0)
         if TABLES[table].foreign_keys:
             flagged.filter(F.col(BROKEN_COLUMN).isNotNull()).select(
                 *TABLES[table].columns, F.col(BROKEN_COLUMN).alias("constraint")
             ).write.mode("append").parquet(f"{root.rstrip('/')}/_quarantine/{table}")
-        loaded[table] = read_table(spark, root, table)
+        flagged.unpersist()
+        loaded[table] = read_entries(spark, root, table, version, entries)
     return Warehouse(loaded, root=root, load_counts=counts)
 
 

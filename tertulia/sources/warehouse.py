@@ -83,9 +83,14 @@ def _current_manifest(spark: SparkSession, store: TableStore) -> tuple[int | Non
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the current version of a warehouse table (empty if it was never written)."""
+    version, entries = _current_manifest(spark, TableStore(root, name))
+    return read_entries(spark, root, name, version, entries)
+
+
+def read_entries(spark: SparkSession, root: str, name: str, version: int | None, entries: list[tuple]) -> DataFrame:
+    """Read a table version from its manifest entries ``(day, data_version)``."""
     store = TableStore(root, name)
     schema = store.schema()
-    version, entries = _current_manifest(spark, store)
     part = store.partition_by
     days = [(d, v) for d, v in entries if d is not None]
     if version is None or (part is not None and not days):
@@ -140,19 +145,22 @@ def write_table(
     replace_days: list | None = None,
     observation: Observation | None = None,
     observed: list | None = None,
-) -> int:
+    known: tuple[int | None, list[tuple]] | None = None,
+) -> tuple[int, list[tuple]]:
     """Write ``df`` as the next version of a warehouse table; returns that version.
 
     With ``replace_days`` (facts only) ``df`` holds the new contents of exactly
     those day partitions; every other day keeps its current files. Otherwise
     ``df`` replaces the whole table. ``observation`` with ``observed``
     aggregate columns is attached to the written plan, so metrics such as row
-    counts are collected in the same pass as the write.
+    counts are collected in the same pass as the write. ``known`` is the
+    current ``(version, entries)`` when the caller already has it. Returns the
+    new version and its manifest entries.
     """
     spark = df.sparkSession
     store = TableStore(root, name)
     schema = store.schema()
-    current, entries = _current_manifest(spark, store)
+    current, entries = known if known is not None else _current_manifest(spark, store)
     version = 1 if current is None else current + 1
     extra = [c for c in df.columns if c.startswith("_")]
     out = _prepare(df.select(*schema.fieldNames(), *extra), store)
@@ -165,7 +173,7 @@ def write_table(
     if part is None:
         out.write.mode("error").parquet(target)
         _write_manifest(spark, store, version, [(None, version)])
-        return version
+        return version, [(None, version)]
     out.write.mode("error").partitionBy(part).parquet(target)
     new_days = _written_days(spark, store, version)
     if replace_days is None:
@@ -174,7 +182,12 @@ def write_table(
         touched = set(replace_days)
         manifest = [(d, v) for d, v in entries if d is not None and d not in touched] + [(d, version) for d in new_days]
     _write_manifest(spark, store, version, manifest)
-    return version
+    return version, manifest + [(None, version)]
+
+
+def manifest_of(spark: SparkSession, root: str, name: str) -> tuple[int | None, list[tuple]]:
+    """The current version of a table and its manifest entries."""
+    return _current_manifest(spark, TableStore(root, name))
 
 
 def append_rows(df: DataFrame, root: str, name: str) -> int:
@@ -188,11 +201,12 @@ def append_rows(df: DataFrame, root: str, name: str) -> int:
     store = TableStore(root, name)
     part = store.partition_by
     if part is None:
-        return write_table(read_table(spark, root, name).unionByName(df), root, name)
+        return write_table(read_table(spark, root, name).unionByName(df), root, name)[0]
     # One row per touched day: bounded by the number of days in the batch.
     days = [r[0] for r in df.select(part).distinct().collect()]
     current = read_table(spark, root, name).filter(F.col(part).isin(days))
-    return write_table(current.unionByName(df.select(*store.schema().fieldNames())), root, name, replace_days=days)
+    return write_table(current.unionByName(df.select(*store.schema().fieldNames())), root, name,
+                       replace_days=days)[0]
 
 
 def export_report(df: DataFrame, path: str) -> None:
