@@ -14,7 +14,8 @@ from tertulia.schemas import LOAD_ORDER, TABLES, ForeignKey, TableModel
 
 
 def parent_keys(tables: dict[str, DataFrame], fk: ForeignKey) -> DataFrame:
-    return tables[fk.parent].select(F.col(fk.parent_column).alias("_pk")).distinct()
+    """The parent's key column. Parents are merged by that key, so it is already unique."""
+    return tables[fk.parent].select(F.col(fk.parent_column).alias("_pk"))
 
 
 def fk_satisfied(df: DataFrame, fk: ForeignKey, parents: DataFrame) -> DataFrame:
