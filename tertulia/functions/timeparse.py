@@ -79,3 +79,16 @@ def utc_date(ts: Column) -> Column:
 def utc_hour(ts: Column) -> Column:
     """The UTC hour of day (0-23) of an instant, whatever the session time zone."""
     return F.pmod(F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR), F.lit(24)).cast("int")
+
+
+def utc_text(ts: Column) -> Column:
+    """ISO-8601 text of an instant in UTC with microseconds, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    day = F.date_from_unix_date(F.floor(micros / _MICROS_PER_DAY).cast("int"))
+    of_day = F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    h = F.floor(of_day / _MICROS_PER_HOUR)
+    m = F.floor(F.pmod(of_day, F.lit(_MICROS_PER_HOUR)) / 60_000_000)
+    sec = F.floor(F.pmod(of_day, F.lit(60_000_000)) / 1_000_000)
+    us = F.pmod(of_day, F.lit(1_000_000))
+    return F.when(ts.isNotNull(), F.format_string(
+        "%sT%02d:%02d:%02d.%06dZ", F.date_format(day, "yyyy-MM-dd"), h, m, sec, us))
