@@ -677,3 +677,29 @@ def warehouse_gap_counts(chats: DataFrame, users: DataFrame, messages: DataFrame
             reactions.select("message_id").join(messages.select("message_id"), "message_id", "left_anti")
         ),
     )
+
+
+def booking_funnel(bookings: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
+    """Per booking type and creation week: outcomes, and the share confirmed within ``days``.
+
+    ``confirmed_in_time`` counts bookings with a 'confirmed' event less than
+    ``days`` after the booking was created. Events are reduced to one first
+    confirmation per booking before meeting the bookings.
+    """
+    first_confirm = events.filter(F.col("event_type") == "confirmed").groupBy("booking_id").agg(
+        F.min("created_at").alias("_confirmed_at")
+    )
+    joined = bookings.join(first_confirm, "booking_id", "left")
+    in_time = (F.unix_micros("_confirmed_at") - F.unix_micros("created_at")) < F.lit(days * 86_400_000_000)
+    per = joined.groupBy(
+        F.coalesce("booking_type", F.lit("untyped")).alias("booking_type"),
+        F.trunc("created_day", "week").alias("week"),
+    ).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(F.col("status") == "CONFIRMED").alias("confirmed"),
+        F.count_if(F.col("status") == "CANCELLED").alias("cancelled"),
+        F.count_if(F.col("status") == "PENDING").alias("pending"),
+        F.count_if(F.col("_confirmed_at").isNotNull() & in_time).alias("confirmed_in_time"),
+    )
+    return per.withColumn("pct_confirmed_in_time", pct(F.col("confirmed_in_time"), F.col("bookings"))).orderBy(
+        "week", "booking_type")

@@ -717,3 +717,9 @@ def stream_bookings(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
     out, ck = _stream_dirs(spark, "bookings")
     root = _scratch_warehouse(spark, wh, ("fact_bookings", "fact_booking_events"), warehouse_dir)
     return ST.stream_bookings(spark, tables_dir, root, checkpoint or ck, wh.chats, wh.users)
+
+
+def booking_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly booking outcomes per type, with the share confirmed within seven days."""
+    wh = warehouse_for(spark, tables_dir)
+    return R.booking_funnel(wh.bookings, wh.events)
