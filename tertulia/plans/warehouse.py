@@ -26,6 +26,14 @@ from tertulia.operators import cleanse
 from tertulia.operators.integrity import BROKEN_COLUMN, flag_broken_keys
 from tertulia.operators.merge import ROWS_COLUMN, merge
 from tertulia.schemas import ENTITY_OF, LOAD_ORDER, TABLES
+
+#: Load order in levels: each table's parents are in earlier levels.
+LOAD_LEVELS = (
+    ("dim_users", "dim_chats"),
+    ("bridge_chat_members", "fact_messages"),
+    ("fact_reactions", "fact_bookings"),
+    ("fact_booking_events",),
+)
 from tertulia.sources.warehouse import read_table, write_table
 
 
@@ -208,13 +216,16 @@ def full_load(
     counts, because every upsert is idempotent. Returns the warehouse as
     written, with ``load_counts`` filled in.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark import StorageLevel
 
     from tertulia.sources.warehouse import manifest_of, read_entries
 
     loaded: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
-    for table in tables:
+
+    def load_one(table: str) -> tuple[str, DataFrame, int]:
         batch = cleansed_batch(table, raw, loaded, as_of, strict_messages=strict_messages)
         frozen = () if (table == "fact_messages" and overwrite_owner) else None
         known = manifest_of(spark, root, table)
@@ -225,13 +236,23 @@ def full_load(
         obs = Observation(f"load_{table}")
         version, entries = write_table(kept, root, table, observation=obs, known=known,
                                        observed=[F.coalesce(F.sum(ROWS_COLUMN), F.lit(0)).alias("rows")])
-        counts[ENTITY_OF[table]] = int(obs.get.get("rows", 0) or 0)
+        rows = int(obs.get.get("rows", 0) or 0)
         if TABLES[table].foreign_keys:
             flagged.filter(F.col(BROKEN_COLUMN).isNotNull()).select(
                 *TABLES[table].columns, F.col(BROKEN_COLUMN).alias("constraint")
             ).write.mode("append").parquet(f"{root.rstrip('/')}/_quarantine/{table}")
         flagged.unpersist()
-        loaded[table] = read_entries(spark, root, table, version, entries)
+        return table, read_entries(spark, root, table, version, entries), rows
+
+    # Tables of one level depend only on earlier levels, so their jobs run side by side.
+    for level in LOAD_LEVELS:
+        wanted = [t for t in level if t in tables]
+        if not wanted:
+            continue
+        with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+            for table, df, rows in pool.map(load_one, wanted):
+                loaded[table] = df
+                counts[ENTITY_OF[table]] = rows
     return Warehouse(loaded, root=root, load_counts=counts)
 
 
