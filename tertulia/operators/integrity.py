@@ -7,7 +7,7 @@ anti joins against the parent keys (a NULL foreign key passes, ``0`` fails).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.schemas import LOAD_ORDER, TABLES, ForeignKey, TableModel
@@ -75,27 +75,29 @@ def _not_null_columns(model: TableModel) -> list[str]:
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """The offending rows of every constraint, as ``(table, constraint, row)``.
 
-    ``row`` is the offending row as JSON text, so rows of all tables share one schema.
+    ``row`` is the offending row as JSON text, so rows of all tables share one
+    schema. For the primary key, every row of a repeated key is returned.
     """
     parts = []
     for name in LOAD_ORDER:
         model = TABLES[name]
         df = tables[name]
         as_json = F.to_json(F.struct(*model.columns))
-        ranked = df.withColumn(
-            "_rank", F.row_number().over(Window.partitionBy(*model.key).orderBy(*model.columns))
-        )
+        # Rows of keys that occur more than once; the grouped count combines map-side.
+        repeated = df.groupBy(*model.key).count().filter(F.col("count") > 1).drop("count")
         parts.append(
-            ranked.filter(F.col("_rank") > 1).select(
+            df.join(repeated, list(model.key), "left_semi").select(
                 F.lit(name).alias("table"), F.lit("primary_key").alias("constraint"), as_json.alias("row")
             )
         )
-        for c in _not_null_columns(model):
-            parts.append(
-                df.filter(F.col(c).isNull()).select(
-                    F.lit(name).alias("table"), F.lit(f"not_null_{c}").alias("constraint"), as_json.alias("row")
-                )
+        # All NOT NULL rules of a table in one pass: the names of the rules a row breaks.
+        broken = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null_{c}"))
+                                           for c in _not_null_columns(model)]))
+        parts.append(
+            df.select(F.explode(broken).alias("constraint"), as_json.alias("row")).select(
+                F.lit(name).alias("table"), "constraint", "row"
             )
+        )
         for fk in model.foreign_keys:
             parts.append(
                 fk_violations(df, fk, parent_keys(tables, fk)).select(

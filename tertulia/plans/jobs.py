@@ -335,10 +335,16 @@ def upsert_booking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, tables_dir: str, violations_dir: str | None = None) -> DataFrame:
     """Constraint violation counts of the upserted tables; the offending rows are saved beside them."""
-    tables = unfiltered_upserts(spark, tables_dir)
+    from pyspark import StorageLevel
+
+    # Each upserted table feeds both the violation rows and the counts: merge it once.
+    tables = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in unfiltered_upserts(spark, tables_dir).items()}
     folder = violations_dir or scratch_path(spark, "violations")
     I.constraint_violations(tables).write.mode("overwrite").parquet(folder)
-    return I.check_constraints(tables)
+    counts = I.check_constraints(tables).checkpoint(eager=True)
+    for df in tables.values():
+        df.unpersist()
+    return counts
 
 
 # --- loads ---------------------------------------------------------------------------------
@@ -378,9 +384,12 @@ def cascade_delete(spark: SparkSession, tables_dir: str, chat_ids=(1,), user_ids
         top = R.top_users(wh.users, wh.messages, wh.reactions, k=3)
         user_ids = top.select("user_id")
     after, nulled = I.cascade_delete(wh.tables, chat_ids=chat_ids, user_ids=user_ids)
+    from concurrent.futures import ThreadPoolExecutor
+
     root = warehouse_dir or scratch_path(spark, "warehouse")
-    for name in W.LOAD_ORDER:
-        write_table(after[name], root, name)
+    # The rewritten tables are independent of each other once computed: write them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda name: write_table(after[name], root, name), W.LOAD_ORDER))
     written = W.read_warehouse(spark, root)
     return I.table_sizes_before_after(wh.tables, written.tables, nulled)
 
