@@ -287,7 +287,8 @@ def top_users(users: DataFrame, messages: DataFrame, reactions: DataFrame, k: in
         F.coalesce("messages", F.lit(0)).alias("messages"),
         F.coalesce("chats", F.lit(0)).alias("chats"),
     )
-    top = _top(ranked, k, F.desc("messages"), F.asc("user_id"))
+    # The k-row top feeds two branches; caching it keeps the message aggregate to one pass.
+    top = _top(ranked, k, F.desc("messages"), F.asc("user_id")).cache()
     reacted = _reacted_per_user(reactions.join(top.select("user_id"), "user_id", "left_semi"))
     return (
         top.join(users.select("user_id", "handle", "display_name"), "user_id")
