@@ -167,3 +167,22 @@ def read_children(parents: DataFrame, parent_column: str, resource: str, entity:
             yield pd.DataFrame(rows, columns=["parent_id"] + cols)
 
     return ids.mapInPandas(fetch_all, out_schema)
+
+
+def fetch_landed_page(resource: str, page: int, page_size: int) -> dict:
+    """A ``fetch`` that serves pages landed in a folder instead of calling the service.
+
+    ``resource`` is the folder a listing was landed in, one envelope per
+    ``page=<n>`` subfolder (as ``DataFrame.write.partitionBy("page").text``
+    writes them); a missing page is an empty envelope. Replaying a landing
+    folder through the paged readers reproduces an extract without the service.
+    """
+    import glob
+    import json
+
+    for name in sorted(glob.glob(f"{resource}/page={page}/part-*")):
+        with open(name, encoding="utf-8") as fh:
+            line = fh.readline()
+            if line.strip():
+                return json.loads(line)
+    return {"items": [], "total_pages": 0}
