@@ -45,3 +45,9 @@ def test_no_cartesian_or_python(stored, name):
     text = plan(getattr(R, name)(*args))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
+
+
+def test_per_chat_top_n_is_cut_before_the_shuffle(stored):
+    from tertulia.operators import operations as O
+
+    assert "WindowGroupLimit" in plan(O.chat_timeline(stored.messages, stored.reactions))
