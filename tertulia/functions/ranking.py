@@ -43,3 +43,18 @@ def position_in_group(df: DataFrame, group: list[str], order: list[Column], name
     return ranked.join(starts, group).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int")).drop(
         "_g", "_g0"
     )
+
+
+def with_previous(df: DataFrame, group: list[str], order: str, carry: list[str], prefix: str = "prev_") -> DataFrame:
+    """Each row with the ``carry`` columns of the previous row of its group by ``order``.
+
+    The rows are numbered in ``(group, order)`` order and joined to the row
+    numbered one less within the same group: an equi-join on a unique number,
+    so a group holding most rows is spread over all tasks (a ``lag`` window
+    would put it in one). ``order`` must be unique within a group.
+    """
+    ranked = sequential_ids(df, [F.col(g) for g in group] + [F.col(order)], name="_g")
+    previous = ranked.select(
+        *group, (F.col("_g") + 1).alias("_g"), *[F.col(c).alias(f"{prefix}{c}") for c in carry]
+    )
+    return ranked.join(previous, group + ["_g"], "left").drop("_g")
