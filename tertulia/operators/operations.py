@@ -233,22 +233,33 @@ def apply_reaction_changes(reactions: DataFrame, messages: DataFrame, changes: D
     A request's outcome depends only on whether its key is present before it,
     which is the effect of the last *effective* request before it (an add on
     a known message makes the key present, a remove makes it absent) or else
-    the starting state. That is one ``last(..., ignorenulls)`` over a window
-    per key, so no request log is replayed row by row.
+    the starting state.
+
+    The log is range-partitioned by (key, seq), so a key with a huge run of
+    requests spans several partitions. Within a partition the last effect so
+    far comes from a window over that partition's rows of the key; across
+    partitions it is carried from a window over one summary row per
+    (partition, key), which for any key has at most one row per partition.
     """
     key = ["message_id", "user_id", "emoji"]
     present0 = reactions.select(*key).distinct().withColumn("_initial", F.lit(True))
     known = messages.select("message_id", F.lit(True).alias("_known"))
     c = changes.select(*key, "op", "seq").join(known, "message_id", "left").join(present0, key, "left")
-    c = c.withColumn("_initial", F.coalesce("_initial", F.lit(False)))
     effect = (
         F.when((F.col("op") == "add") & F.col("_known").isNotNull(), F.lit(True))
         .when(F.col("op") == "remove", F.lit(False))
     )
-    w = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_effect", effect).withColumn(
-        "_before", F.coalesce(F.last("_effect", ignorenulls=True).over(w), F.col("_initial"))
-    )
+    c = c.withColumn("_initial", F.coalesce("_initial", F.lit(False))).withColumn("_effect", effect)
+    ranged = c.repartitionByRange(*[F.col(k) for k in key], F.col("seq")).withColumn("_pid", F.spark_partition_id())
+    earlier = Window.partitionBy("_pid", *key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.last("_effect", ignorenulls=True).over(earlier))
+    summary = ranged.filter(F.col("_effect").isNotNull()).groupBy("_pid", *key).agg(
+        F.max_by("_effect", F.col("seq")).alias("_last"))
+    before_part = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carries = ranged.select("_pid", *key).distinct().join(summary, ["_pid", *key], "left").withColumn(
+        "_carry", F.last("_last", ignorenulls=True).over(before_part)).select("_pid", *key, "_carry")
+    c = local.join(carries, ["_pid", *key], "left").withColumn(
+        "_before", F.coalesce(F.col("_local"), F.col("_carry"), F.col("_initial")))
     outcome = (
         F.when(F.col("op") == "add",
                F.when(F.col("_known").isNull(), F.lit("message_not_found"))

@@ -78,3 +78,14 @@ def test_search_is_case_insensitive_without_accent_folding(spark):
                                   "user_id bigint, handle string, display_name string")
     got = sorted(tuple(r) for r in O.search_users(users, searcher=3, queries=["lo", "ló ", "  ", "KA"]).collect())
     assert got == [("lo", 1), ("ló ", 2)]
+
+
+def test_reaction_changes_on_one_hot_key_match_replay(spark):
+    # One key gets every request, so its run is split across all range partitions.
+    rng = random.Random(11)
+    changes = [(s, 1, 1, "a", rng.choice(["add", "remove", "add", None])) for s in range(2000)]
+    reactions = spark.createDataFrame([], KEY)
+    messages = spark.createDataFrame([(1,)], "message_id bigint")
+    ch = spark.createDataFrame(changes, f"seq bigint, {KEY}, op string").repartition(8)
+    got = {r.seq: (r.outcome, r.present_after) for r in O.apply_reaction_changes(reactions, messages, ch).collect()}
+    assert got == replay(set(), {1}, changes)
