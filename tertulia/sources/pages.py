@@ -172,8 +172,8 @@ def read_children(parents: DataFrame, parent_column: str, resource: str, entity:
 def fetch_landed_page(resource: str, page: int, page_size: int) -> dict:
     """A ``fetch`` that serves pages landed in a folder instead of calling the service.
 
-    ``resource`` is the folder a listing was landed in, one envelope per
-    ``page=<n>`` subfolder (as ``DataFrame.write.partitionBy("page").text``
+    ``resource`` is the folder a listing was landed in (on a mount every
+    executor can read), one envelope per ``page=<n>`` subfolder (as ``DataFrame.write.partitionBy("page").text``
     writes them); a missing page is an empty envelope. Replaying a landing
     folder through the paged readers reproduces an extract without the service.
     """
