@@ -145,16 +145,18 @@ def booking_candidates(messages: DataFrame, bookings: DataFrame, trigger: str =
 
 
 def create_bookings(messages: DataFrame, bookings: DataFrame, events: DataFrame, trigger: str = "keyword",
-                    as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                    as_of: datetime = DEFAULT_AS_OF, last_ids: tuple[int, int] | None = None) -> DataFrame:
     """One PENDING booking and one 'created' event per triggering message not yet booked.
 
     Ids continue after the tables' largest ids in (created_at, message_id)
     order. Messages already booked are excluded, so running again after the
-    new rows are appended creates nothing more.
+    new rows are appended creates nothing more. ``last_ids`` gives the
+    largest booking and event ids when they are already known (saving a
+    scan of both tables).
     """
     picked = booking_candidates(messages, bookings, trigger)
     numbered = sequential_ids(picked, [F.col("created_at"), F.col("message_id")], name="_rank")
-    base_b, base_e = max_id(bookings, "booking_id"), max_id(events, "event_id")
+    base_b, base_e = last_ids if last_ids is not None else (max_id(bookings, "booking_id"), max_id(events, "event_id"))
     return numbered.select(
         (F.lit(base_b) + F.col("_rank")).cast("long").alias("booking_id"),
         "message_id", "chat_id",
@@ -181,10 +183,10 @@ def new_booking_rows(created: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> tup
 
 
 def booking_confirmations(bookings: DataFrame, messages: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                          bot_id: int = BOT_USER_ID) -> DataFrame:
+                          bot_id: int = BOT_USER_ID, last_message_id: int | None = None) -> DataFrame:
     """One bot message per booking in its chat, numbered after the message fact's largest id."""
     numbered = sequential_ids(bookings.select("booking_id", "chat_id"), [F.col("booking_id")], name="_rank")
-    base = max_id(messages, "message_id")
+    base = last_message_id if last_message_id is not None else max_id(messages, "message_id")
     return numbered.select(
         "booking_id",
         (F.lit(base) + F.col("_rank")).cast("long").alias("message_id"),

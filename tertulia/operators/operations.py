@@ -134,7 +134,8 @@ def lookup_by_key(users: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def register_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def register_users(users: DataFrame, requests: DataFrame, last_user_id: int | None = None,
+                   ) -> tuple[DataFrame, DataFrame]:
     """Apply sign-up requests in seq order: new handles create users, taken ones resolve to them.
 
     Returns ``(outcomes, created)``: one outcome row per request, and the new
@@ -147,7 +148,7 @@ def register_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
     firsts = fresh.groupBy("handle").agg(
         F.min("seq").alias("first_seq"), F.min_by("display_name", F.col("seq")).alias("display_name")
     )
-    base = max_id(users, "user_id")
+    base = last_user_id if last_user_id is not None else max_id(users, "user_id")
     created = sequential_ids(firsts, [F.col("first_seq")], name="_rank").select(
         (F.lit(base) + F.col("_rank")).cast("long").alias("user_id"), "handle", "display_name", "first_seq"
     )
@@ -200,7 +201,8 @@ def create_chats(requests: DataFrame, request_members: DataFrame, as_of: datetim
     return outcomes, chats, new_members
 
 
-def append_messages(chats: DataFrame, users: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
+def append_messages(chats: DataFrame, users: DataFrame, messages: DataFrame, requests: DataFrame,
+                    last_message_id: int | None = None) -> DataFrame:
     """Accept message requests whose chat, sender and reply target exist; number them in seq order.
 
     Each check is a left join against a distinct key set; membership is not checked.
@@ -219,7 +221,7 @@ def append_messages(chats: DataFrame, users: DataFrame, messages: DataFrame, req
         .otherwise(F.lit("created"))
     )
     tagged = checked.withColumn("outcome", outcome)
-    base = max_id(messages, "message_id")
+    base = last_message_id if last_message_id is not None else max_id(messages, "message_id")
     created = sequential_ids(tagged.filter(F.col("outcome") == "created"), [F.col("seq")], name="_rank").withColumn(
         "message_id", (F.lit(base) + F.col("_rank")).cast("long")
     ).drop("_rank")

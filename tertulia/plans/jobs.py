@@ -423,7 +423,8 @@ def create_bookings(spark: SparkSession, tables_dir: str, trigger: str = "keywor
                     warehouse_dir: str | None = None) -> DataFrame:
     """Book every triggering message not yet booked and append the bookings and events."""
     wh = warehouse_for(spark, tables_dir)
-    created = B.create_bookings(wh.messages, wh.bookings, wh.events, trigger).checkpoint(eager=True)
+    last = (wh.max_key("fact_bookings"), wh.max_key("fact_booking_events"))
+    created = B.create_bookings(wh.messages, wh.bookings, wh.events, trigger, last_ids=last).checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("fact_bookings", "fact_booking_events"), warehouse_dir)
     new_b, new_e = B.new_booking_rows(created)
     append_rows(new_b, root, "fact_bookings")
@@ -434,7 +435,8 @@ def create_bookings(spark: SparkSession, tables_dir: str, trigger: str = "keywor
 def booking_confirmations(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One bot confirmation per booking, appended to the message fact."""
     wh = warehouse_for(spark, tables_dir)
-    out = B.booking_confirmations(wh.bookings, wh.messages).checkpoint(eager=True)
+    out = B.booking_confirmations(wh.bookings, wh.messages,
+                                  last_message_id=wh.max_key("fact_messages")).checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("fact_messages",), warehouse_dir)
     rows = out.select(
         "message_id", "chat_id", "sender_id", "body", F.length("body").cast("int").alias("message_length"),
@@ -473,7 +475,8 @@ def lookup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_users(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply sign-up requests and append the created users to the user dimension."""
     wh = warehouse_for(spark, tables_dir)
-    outcomes, created = O.register_users(wh.users, read_raw(spark, tables_dir, "user_requests"))
+    outcomes, created = O.register_users(wh.users, read_raw(spark, tables_dir, "user_requests"),
+                                         last_user_id=wh.max_key("dim_users"))
     outcomes = outcomes.checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("dim_users",), warehouse_dir)
     new_users = created.select(
@@ -498,7 +501,8 @@ def append_messages(spark: SparkSession, tables_dir: str, requests: DataFrame,
                     warehouse_dir: str | None = None) -> DataFrame:
     """Accept message requests, append the created ones to the message fact; outcome per request."""
     wh = warehouse_for(spark, tables_dir)
-    result = O.append_messages(wh.chats, wh.users, wh.messages, requests).checkpoint(eager=True)
+    result = O.append_messages(wh.chats, wh.users, wh.messages, requests,
+                               last_message_id=wh.max_key("fact_messages")).checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("fact_messages",), warehouse_dir)
     created = result.filter(F.col("outcome") == "created")
     body = F.coalesce(F.col("body"), F.lit(""))

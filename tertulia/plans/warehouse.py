@@ -45,6 +45,16 @@ class Warehouse:
     root: str | None = None
     load_counts: dict[str, int] = field(default_factory=dict)
     flagged: dict[str, DataFrame] = field(default_factory=dict)
+    #: Largest key of each single-key table, observed while it was written.
+    max_keys: dict[str, int] = field(default_factory=dict)
+
+    def max_key(self, name: str) -> int:
+        """The table's largest key (0 when empty), from the load if it was observed, else by a scan."""
+        if name in self.max_keys:
+            return self.max_keys[name]
+        from tertulia.operators.bookings import max_id
+
+        return max_id(self.tables[name], TABLES[name].key[0])
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -224,6 +234,7 @@ def full_load(
 
     loaded: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
+    max_keys: dict[str, int] = {}
 
     def load_one(table: str) -> tuple[str, DataFrame, int]:
         batch = cleansed_batch(table, raw, loaded, as_of, strict_messages=strict_messages)
@@ -234,9 +245,15 @@ def full_load(
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         kept = flagged.filter(F.col(BROKEN_COLUMN).isNull())
         obs = Observation(f"load_{table}")
-        version, entries = write_table(kept, root, table, observation=obs, known=known,
-                                       observed=[F.coalesce(F.sum(ROWS_COLUMN), F.lit(0)).alias("rows")])
-        rows = int(obs.get.get("rows", 0) or 0)
+        model = TABLES[table]
+        observed = [F.coalesce(F.sum(ROWS_COLUMN), F.lit(0)).alias("rows")]
+        if len(model.key) == 1:
+            observed.append(F.coalesce(F.max(model.key[0]), F.lit(0)).alias("max_key"))
+        version, entries = write_table(kept, root, table, observation=obs, known=known, observed=observed)
+        metrics = obs.get
+        rows = int(metrics.get("rows", 0) or 0)
+        if "max_key" in metrics:
+            max_keys[table] = int(metrics["max_key"] or 0)
         if TABLES[table].foreign_keys:
             flagged.filter(F.col(BROKEN_COLUMN).isNotNull()).select(
                 *TABLES[table].columns, F.col(BROKEN_COLUMN).alias("constraint")
@@ -253,7 +270,7 @@ def full_load(
             for table, df, rows in pool.map(load_one, wanted):
                 loaded[table] = df
                 counts[ENTITY_OF[table]] = rows
-    return Warehouse(loaded, root=root, load_counts=counts)
+    return Warehouse(loaded, root=root, load_counts=counts, max_keys=max_keys)
 
 
 def load_counts_frame(spark: SparkSession, wh: Warehouse, entities: tuple[str, ...]) -> DataFrame:

@@ -68,6 +68,10 @@ def test_full_load_twice_gives_same_counts(spark, small, scratch):
     rows_first = {t: as_rows(df.collect()) for t, df in first.tables.items()}
     second = full_load(spark, raw, f"{scratch}/wh")
     assert first.load_counts == second.load_counts
+    from tertulia.operators.bookings import max_id
+
+    for table, key in (("dim_users", "user_id"), ("fact_messages", "message_id"), ("fact_bookings", "booking_id")):
+        assert second.max_keys[table] == max_id(second[table], key)
     assert {t: as_rows(df.collect()) for t, df in second.tables.items()} == rows_first
 
 
