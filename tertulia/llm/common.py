@@ -41,6 +41,19 @@ def in_batches(
     return df.mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, test: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """The rows, with all their columns, whose text passes ``test``, which gets a few thousand texts at once."""
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for i in range(0, whole.num_rows, 2000):
+                batch = whole.slice(i, 2000)
+                yield batch.filter(pa.array(test(batch.column(text).to_pylist()), type=pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _arrow_type(name: str) -> pa.DataType:
     if name.startswith("array<"):
         return pa.list_(_arrow_type(name[6:-1]))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.llm.common import broadcast, in_batches
+from tertulia.llm.common import broadcast, filter_texts, in_batches
 
 ORDER = 3
 MOST_NODES = 600_000
@@ -155,6 +155,52 @@ def learn(docs: DataFrame, most_nodes: int = MOST_NODES) -> PartialMatching:
     return PartialMatching(languages, np.stack([node >> 32, node & 0xFFFFFFFF, place, rows["n"].to_numpy()], axis=1))
 
 
+class Judge:
+    """Finds texts' languages; remembers the costs of at most ``CACHED_WORDS`` words and those of one more batch."""
+
+    def __init__(self, model: PartialMatching):
+        self.model = model
+        self.places: dict[str, int] = {}
+        self.costs = np.zeros((0, len(model.languages)))
+
+    def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        found = [_words(t) for t in texts]
+        if len(self.places) > CACHED_WORDS:
+            self.places, self.costs = {}, self.costs[:0]
+        new = list(set().union(*found).difference(self.places))
+        if new:
+            first = len(self.places)
+            self.places.update(zip(new, range(first, first + len(new))))
+            while len(self.costs) < first + len(new):  # room grows by doubling
+                self.costs = np.concatenate([self.costs, np.zeros((max(len(self.costs), 1024), self.costs.shape[1]))])
+            self.costs[first : first + len(new)] = self.model.word_lengths([w.encode() for w in new])
+        langs, scores = [], []
+        for words in found:
+            if not words or not self.model.languages:
+                langs.append("und")
+                scores.append(0.0)
+                continue
+            bits = self.costs[list(map(self.places.__getitem__, words))].sum(axis=0)
+            best = int(bits.argmin())
+            langs.append(self.model.languages[best])
+            scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
+        return langs, scores
+
+
+def drop_unsure(docs: DataFrame, model: PartialMatching, score_from: float) -> DataFrame:
+    """The documents whose language is found with a score of ``score_from`` or more, with all columns."""
+    trees = broadcast(docs.sparkSession, model)
+    judges: list[Judge] = []
+
+    def test(texts: list[str | None]) -> list[bool]:
+        if not judges:
+            judges.append(Judge(trees.value))
+        langs, scores = judges[0](texts)
+        return [lang != "und" and score >= score_from for lang, score in zip(langs, scores)]
+
+    return filter_texts(docs, test)
+
+
 def identify(docs: DataFrame, model: PartialMatching) -> DataFrame:
     """The language of every whole text: doc_id, lang_pred, score.
 
@@ -165,33 +211,13 @@ def identify(docs: DataFrame, model: PartialMatching) -> DataFrame:
     """
     trees = broadcast(docs.sparkSession, model)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        ppm, known, costs = trees.value, {}, []
-        table = np.zeros((0, len(ppm.languages)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        judge = Judge(trees.value)
         for whole in batches:
             for i in range(0, whole.num_rows, 2000):
                 batch = whole.slice(i, 2000)
-                texts = [_words(t) for t in batch.column(1).to_pylist()]
-                if len(known) > CACHED_WORDS:
-                    known, costs, table = {}, [], table[:0]
-                new = list(set().union(*texts).difference(known))
-                if new and ppm.languages:
-                    known.update(zip(new, range(len(known), len(known) + len(new))))
-                    costs.append(ppm.word_lengths([w.encode() for w in new]))
-                    if len(costs) > 20 or len(costs[-1]) > len(table) // 4:
-                        table, costs = np.concatenate([table, *costs]), []
-                now = np.concatenate([table, *costs]) if costs else table
-                langs, scores = [], []
-                for words in texts:
-                    if not words or not ppm.languages:
-                        langs.append("und")
-                        scores.append(0.0)
-                        continue
-                    bits = now[list(map(known.__getitem__, words))].sum(axis=0)
-                    best = int(bits.argmin())
-                    langs.append(ppm.languages[best])
-                    scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
+                langs, scores = judge(batch.column(1).to_pylist())
                 yield {"doc_id": batch.column(0), "lang_pred": langs, "score": scores}
 
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
-    return in_batches(rows, judge, "doc_id long, lang_pred string, score double")
+    return in_batches(rows, run, "doc_id long, lang_pred string, score double")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.llm.common import broadcast, in_batches, keep, labelled_sample
+from tertulia.llm.common import broadcast, filter_texts, in_batches, keep, labelled_sample
 
 MOST_LABELLED = 20_000
 MOST_TOKENS = 100_000
@@ -224,6 +224,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _apply(docs, model, lambda m, words: m.score(words), [])
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, score_from: float) -> DataFrame:
+    """The documents that score less than ``score_from``, with all columns."""
+    shared = broadcast(docs.sparkSession, model)
+    return filter_texts(docs, lambda texts: [shared.value.score(tokens(t)) < score_from for t in texts])
+
+
 def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per significant passage: doc_id, first_word, end_word, surprise. Clean texts have no row."""
     shared = broadcast(docs.sparkSession, model)

@@ -120,11 +120,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
                            "block": block, "least": least[list(q)]}
 
     sent = in_batches(asking, send, "query_id long, query binary, cell int, block int, least double").withColumn(
-        "part", F.pmod(F.xxhash64("query_id"), F.lit(parts)))
+        "part", F.pmod(F.xxhash64("query_id"), F.lit(parts).cast("long")))
     count = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]) if blocks else F.create_map(F.lit(0), F.lit(1))
     data = placed.select(
         "vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id", "vector", F.monotonically_increasing_id()), count[F.col("cell")]).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long").alias("part"))
+        F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"))
 
     def solve(asked: pa.Table, held: pa.Table) -> pa.Table:
         ids, rows = held["vec_id"].to_numpy(), matrix(held["vector"].to_pylist(), width)
