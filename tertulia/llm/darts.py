@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tertulia.llm.common import in_batches, keep
+from tertulia.llm.common import broadcast, in_batches, keep
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -31,6 +31,7 @@ BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
 LEADERS = (0, 0x5DEECE66D1CE4E5B, 0x2545F4914F6CDD1D)
 CACHED_WORDS = 500_000
+MAP_BITS = 1 << 25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -193,6 +194,23 @@ def _band(i: int) -> Column:
     return F.xxhash64(F.lit(i), F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS))
 
 
+def _possibly_in(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Docs whose ``row`` may be among ``rows``: a bitmap of fixed size spares most others the shuffle."""
+    bit = F.pmod("row", F.lit(MAP_BITS))
+    words = rows.groupBy((bit / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row, {MAP_BITS}) % 64 as int))")).alias("bits")).toArrow()
+    marks = np.zeros(MAP_BITS // 64, dtype=np.int64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = broadcast(docs.sparkSession, marks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(0).to_numpy() % MAP_BITS
+            yield batch.filter(pa.array((shared.value[place // 64] >> (place % 64)) & 1 == 1))
+
+    return docs.select("row", "doc_id", "text").mapInArrow(run, "row long, doc_id long, text string")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """The rows with a key from id and text: the same in every scan, however the files are split."""
     return docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
@@ -219,8 +237,8 @@ def _classes(keyed: DataFrame) -> DataFrame:
     # four standard errors below the threshold; the exact test follows
     least = int(COORDINATES * SIMILARITY - 4 * (COORDINATES * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
     likely = keep(_pairs_that(pairs, nodes, "signature", lambda x, y: agreeing(x, y) >= least), "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets = keep(shingle_sets(rows.join(needed, "row", "left_semi").dropDuplicates(["row"]), "row").withColumnRenamed("row", "node"), "shingles")
+    needed = keep(likely.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "texts-to-compare")
+    sets = keep(shingle_sets(_possibly_in(rows, needed).join(needed, "row", "left_semi").dropDuplicates(["row"]), "row").withColumnRenamed("row", "node"), "shingles")
     linked = components(_pairs_that(likely, sets, "shingles", lambda x, y: jaccard(x, y) >= SIMILARITY))
     classes = alike.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("class"))
     return keep(signed.select("row", "doc_id", F.coalesce("digest", F.col("row").cast("string").cast("binary")).alias("digest")).join(
