@@ -12,15 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tertulia.session import keep_table
+
 
 def sequential_ids(df: DataFrame, order: list[Column], name: str = "rank", start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order``, which must be a total order.
 
     ``order`` must end in a unique key, so the numbering is deterministic and a
-    recomputed task reproduces it.
+    recomputed task reproduces it. The numbered ranges are written once:
+    planned twice, they could be cut at other bounds for the counts.
     """
     ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    local = keep_table(
+        ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))), "numbering"
+    )
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tertulia import DEFAULT_AS_OF
+from tertulia.session import keep_table
 from tertulia.functions.ranking import sequential_ids
 from tertulia.functions.text import PY_WHITESPACE, is_missing_id
 from tertulia.operators.bookings import max_id
@@ -252,15 +253,17 @@ def apply_reaction_changes(reactions: DataFrame, messages: DataFrame, changes: D
         .when(F.col("op") == "remove", F.lit(False))
     )
     c = c.withColumn("_initial", F.coalesce("_initial", F.lit(False))).withColumn("_effect", effect)
-    ranged = c.repartitionByRange(*[F.col(k) for k in key], F.col("seq")).withColumn("_pid", F.spark_partition_id())
+    ranged = keep_table(
+        c.repartitionByRange(*[F.col(k) for k in key], F.col("seq")).withColumn("_pid", F.spark_partition_id()), "changes"
+    )
     earlier = Window.partitionBy("_pid", *key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.last("_effect", ignorenulls=True).over(earlier))
-    summary = ranged.filter(F.col("_effect").isNotNull()).groupBy("_pid", *key).agg(
-        F.max_by("_effect", F.col("seq")).alias("_last"))
     before_part = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carries = ranged.select("_pid", *key).distinct().join(summary, ["_pid", *key], "left").withColumn(
-        "_carry", F.last("_last", ignorenulls=True).over(before_part)).select("_pid", *key, "_carry")
-    c = local.join(carries, ["_pid", *key], "left").withColumn(
+    parts = ranged.groupBy("_pid", *key).agg(F.max_by("_effect", F.when(F.col("_effect").isNotNull(), F.col("seq"))).alias("_last"))
+    carries = parts.withColumn("_carry", F.last("_last", ignorenulls=True).over(before_part)).drop("_last")
+    carries = carries.select([F.col(k).alias(f"_c{k}") for k in ("_pid", *key)] + ["_carry"])
+    same = [F.col(k).eqNullSafe(F.col(f"_c{k}")) for k in ("_pid", *key)]
+    c = local.join(carries, same, "left").withColumn(
         "_before", F.coalesce(F.col("_local"), F.col("_carry"), F.col("_initial")))
     outcome = (
         F.when(F.col("op") == "add",

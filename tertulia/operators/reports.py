@@ -662,10 +662,11 @@ def booking_events_by_type(events: DataFrame) -> DataFrame:
 def warehouse_gap_counts(chats: DataFrame, users: DataFrame, messages: DataFrame,
                          reactions: DataFrame) -> DataFrame:
     """Chats without messages, inactive users, and orphan messages and reactions, as true counts."""
-    senders = messages.select(F.col("sender_id").alias("user_id"))
-    reactors = reactions.select("user_id")
+    # distinct keys: a chat or user with a large share of the rows is one row on the joins' right side
+    senders = messages.select(F.col("sender_id").alias("user_id")).distinct()
+    reactors = reactions.select("user_id").distinct()
     return one_row(
-        empty_chats=_count(chats.select("chat_id").join(messages.select("chat_id"), "chat_id", "left_anti")),
+        empty_chats=_count(chats.select("chat_id").join(messages.select("chat_id").distinct(), "chat_id", "left_anti")),
         inactive_users=_count(
             users.select("user_id").join(senders, "user_id", "left_anti").join(reactors, "user_id", "left_anti")
         ),

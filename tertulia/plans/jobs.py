@@ -423,8 +423,13 @@ def create_bookings(spark: SparkSession, tables_dir: str, trigger: str = "keywor
                     warehouse_dir: str | None = None) -> DataFrame:
     """Book every triggering message not yet booked and append the bookings and events."""
     wh = warehouse_for(spark, tables_dir)
-    last = (wh.max_key("fact_bookings"), wh.max_key("fact_booking_events"))
-    created = B.create_bookings(wh.messages, wh.bookings, wh.events, trigger, last_ids=last).checkpoint(eager=True)
+    if warehouse_dir is None:
+        bookings, events = wh.bookings, wh.events
+        last = (wh.max_key("fact_bookings"), wh.max_key("fact_booking_events"))
+    else:  # what earlier runs appended there counts as booked
+        bookings, events = (read_table(spark, warehouse_dir, t) for t in ("fact_bookings", "fact_booking_events"))
+        last = None
+    created = B.create_bookings(wh.messages, bookings, events, trigger, last_ids=last).checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("fact_bookings", "fact_booking_events"), warehouse_dir)
     new_b, new_e = B.new_booking_rows(created)
     append_rows(new_b, root, "fact_bookings")
@@ -435,8 +440,10 @@ def create_bookings(spark: SparkSession, tables_dir: str, trigger: str = "keywor
 def booking_confirmations(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One bot confirmation per booking, appended to the message fact."""
     wh = warehouse_for(spark, tables_dir)
-    out = B.booking_confirmations(wh.bookings, wh.messages,
-                                  last_message_id=wh.max_key("fact_messages")).checkpoint(eager=True)
+    last = wh.max_key("fact_messages")
+    if warehouse_dir is not None:
+        last = B.max_id(read_table(spark, warehouse_dir, "fact_messages"), "message_id")
+    out = B.booking_confirmations(wh.bookings, wh.messages, last_message_id=last).checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("fact_messages",), warehouse_dir)
     rows = out.select(
         "message_id", "chat_id", "sender_id", "body", F.length("body").cast("int").alias("message_length"),

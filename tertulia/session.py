@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,6 +36,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tertulia-{label}-{uuid.uuid4().hex}"
 
 
+def keep_table(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Everything built on the copy sees the same rows, also values that
+    depend on how they were partitioned, and lost executors cost no recomputation.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "tertulia", cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the library is tested under.
 

@@ -21,6 +21,7 @@ envelope dict``, named as ``"module:function"`` so executors can import it.
 from __future__ import annotations
 
 import importlib
+from itertools import count
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -68,7 +69,7 @@ def resolve(fetch: str) -> Callable:
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    def __init__(self, first: int, last: int | None):
         self.first, self.last = first, last
 
 
@@ -83,29 +84,32 @@ class _PagedReader(DataSourceReader):
     def partitions(self):
         first = resolve(self.fetch)(self.resource, 1, self.page_size)
         total = pages_of(first, self.page_size)
+        if total is None:  # only an empty page tells the end, so one task reads on until it comes
+            return [PageRange(1, None)]
         step = self.pages_per_partition
         return [PageRange(p, min(p + step - 1, total)) for p in range(1, total + 1, step)] or [PageRange(1, 0)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         fetch = resolve(self.fetch)
-        for page in range(partition.first, partition.last + 1):
+        for page in range(partition.first, partition.last + 1) if partition.last is not None else count(partition.first):
             env = fetch(self.resource, page, self.page_size)
             items = env.get("items") or []
-            if not items:
+            if not items and partition.last is None:
                 return
             for pos, item in enumerate(items):
                 seq = (page - 1) * self.page_size + pos
                 yield tuple(seq if c == "seq" else item.get(c) for c in self.columns)
 
 
-def pages_of(envelope: dict, page_size: int) -> int:
-    """Page count of a listing from its first envelope: total_pages, else from total."""
+def pages_of(envelope: dict, page_size: int) -> int | None:
+    """Page count of a listing from its first envelope: total_pages, else from total; None if it has neither."""
     if envelope.get("total_pages") is not None:
         return int(envelope["total_pages"])
     total = envelope.get("total")
     if total is None:
-        return 1 if envelope.get("items") else 0
-    return -(-int(total) // page_size)
+        return None if envelope.get("items") else 0
+    # a service may give fewer items a page than asked for
+    return -(-int(total) // max(1, min(page_size, len(envelope.get("items") or []) or page_size)))
 
 
 class PagedApiSource(DataSource):
@@ -154,17 +158,17 @@ def read_children(parents: DataFrame, parent_column: str, resource: str, entity:
         for pdf in frames:
             rows = []
             for pid in pdf["parent_id"].tolist():
-                page = 1
-                while True:
+                page, pages = 1, None
+                while pages is None or page <= pages:
                     env = get(resource.format(id=pid), page, page_size)
                     items = env.get("items") or []
                     for pos, item in enumerate(items):
                         rows.append([pid] + [((page - 1) * page_size + pos) if c == "seq" else item.get(c)
                                              for c in cols])
-                    if not items or page >= pages_of(env, page_size) or len(items) < page_size:
-                        break
+                    pages = pages_of(env, page_size) if pages is None else pages  # None: until an empty page
                     page += 1
-            yield pd.DataFrame(rows, columns=["parent_id"] + cols)
+                    yield pd.DataFrame(rows, columns=["parent_id"] + cols)
+                    rows = []
 
     return ids.mapInPandas(fetch_all, out_schema)
 

@@ -43,3 +43,18 @@ def test_short_envelopes_and_children(spark, scratch):
     got = read_children(parents, "chat_id", f"{scratch}/chats/{{id}}/messages", "messages", FETCH, page_size=2,
                         parallelism=2).collect()
     assert sorted((r.parent_id, r.id, r.seq) for r in got) == [(1, 1, 0), (1, 2, 1), (1, 3, 2)]
+
+
+def test_short_and_empty_pages_lose_nothing(spark, scratch):
+    capped = [[1, 2], [], [3, 4], [5]]  # a service that gives two rows a page, however many are asked for
+    land(f"{scratch}/capped", {n: {"items": [user(i) for i in ids], "total_pages": 4} for n, ids in enumerate(capped, 1)})
+    whole = read_paged(spark, f"{scratch}/capped", FETCH, entity="users", page_size=3, pages_per_partition=4)
+    assert sorted(r.id for r in whole.collect()) == [1, 2, 3, 4, 5]
+    land(f"{scratch}/7", {n: {"items": [user(i) for i in ids], "total_pages": 4} for n, ids in enumerate(capped, 1)})
+    children = read_children(spark.createDataFrame([(7,)], "id long"), "id", scratch + "/{id}", "users", FETCH, page_size=3)
+    assert sorted(r.id for r in children.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_listing_without_totals_is_read_to_its_empty_page(spark, scratch):
+    land(f"{scratch}/open", {n: {"items": [user(n)]} for n in (1, 2, 3)})
+    assert sorted(r.id for r in read_paged(spark, f"{scratch}/open", FETCH, entity="users", page_size=1).collect()) == [1, 2, 3]
