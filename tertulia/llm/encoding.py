@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import re
 from array import array
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
@@ -31,7 +33,10 @@ CACHED_CHUNKS = 600_000
 LONGEST_CACHED = 48
 _PIECE_START = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
-_encoders: dict[str, ChunkEncoder] = {}
+_encoders: dict[tuple[str, bool], ChunkEncoder] = {}
+
+#: The split pattern of byte-level tokenizers.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_alphabet() -> list[str]:
@@ -65,9 +70,14 @@ def load_tokenizer(path: str) -> str:
 
 
 class ChunkEncoder:
-    """Encodes texts to ids, and ids back to bytes; remembers at most ``CACHED_CHUNKS`` chunks."""
+    """Encodes texts to ids, and ids back to bytes; remembers at most ``CACHED_CHUNKS`` chunks.
+
+    With ``by_rank``, chunks not met before go through a rank-based encoder of
+    the same vocabulary, which is some times faster. It gives the same ids
+    where merges are numbered in their order; other tokenizers do without it.
+    """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, by_rank: bool = False):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -77,6 +87,12 @@ class ChunkEncoder:
         for token, i in vocabulary.items():
             in_alphabet = all(c in byte_of for c in token)
             self.bytes_of[i] = bytes(byte_of[c] for c in token) if in_alphabet else token.encode()
+        self.ranked = _rank_encoder(json.loads(spec), self.bytes_of) if by_rank else None
+
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        if self.ranked:
+            return [array("I", self.ranked.encode_ordinary(c)).tobytes() for c in chunks]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text is empty."""
@@ -91,7 +107,7 @@ class ChunkEncoder:
         new = list({c for chunks in parts for c in chunks if c not in self.known and c[:1] != "\0"})
         first = [chunks[0] for chunks in parts if chunks]
         raw = [f" {c}" for c in new] + [c[1:] for c in first]
-        ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)]
+        ids = self._ids(raw)
         long = {}
         for chunk, found in zip(new, ids):
             (self.known if len(chunk) <= LONGEST_CACHED else long)[chunk] = found
@@ -114,11 +130,24 @@ class ChunkEncoder:
         return begun[starts] - inside, begun[ends]
 
 
-def encoder(spec: str) -> ChunkEncoder:
+def _rank_encoder(spec: dict, bytes_of: list[bytes]) -> tiktoken.Encoding | None:
+    """The same vocabulary as ranks, if the tokenizer splits by ``PIECES`` and numbers its merges in order."""
+    vocabulary, merges = spec["model"]["vocab"], spec["model"].get("merges") or []
+    made = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
+    before = spec.get("pre_tokenizer") or {}
+    plain = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
+    if not plain or spec.get("normalizer") or any(a > b for a, b in zip(made, made[1:])):
+        return None
+    special = {t["id"] for t in spec.get("added_tokens", [])}
+    ranks = {bytes_of[i]: i for i in vocabulary.values() if i not in special}
+    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
+def encoder(spec: str, by_rank: bool = False) -> ChunkEncoder:
     """This worker's encoder for a tokenizer; it outlives the task, so later tasks find its chunks."""
-    key = hashlib.sha256(spec.encode()).hexdigest()
+    key = hashlib.sha256(spec.encode()).hexdigest(), by_rank
     if key not in _encoders:
-        _encoders[key] = ChunkEncoder(spec)
+        _encoders[key] = ChunkEncoder(spec, by_rank)
     return _encoders[key]
 
 

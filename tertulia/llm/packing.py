@@ -149,7 +149,7 @@ def _pack(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        own, seq = encoder(spec.value), TaskContext.get().partitionId() << 32
+        own, seq = encoder(spec.value, by_rank=True), TaskContext.get().partitionId() << 32
         doc_ids, ids, size = [], [], 0
         for batch in batches:
             for i in range(0, batch.num_rows, 500):

@@ -88,3 +88,13 @@ def test_matrices_give_documents_back(odd_docs, tokenizers_dir):
     for r in odd_docs.where("doc_id != 5").collect():
         ids = np.concatenate([x for _, x in sorted(parts[r.doc_id], key=lambda p: p[0])])
         assert ids[-1] == 50256 and own.decode(ids[:-1].astype("<u4").tobytes()).decode() == (r.text or "")
+
+
+def test_rank_based_chunks_have_the_tokenizers_ids(spark, data_root, tokenizers_dir):
+    spec = encoding.load_tokenizer(f"{tokenizers_dir}/byte_bpe_50k.json")
+    fast, plain = encoding.ChunkEncoder(spec, by_rank=True), encoding.ChunkEncoder(spec)
+    assert fast.ranked
+    texts = [r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect()]
+    texts += ["a<|endoftext|>b", " \n\n  x 's", "é\u0301 中文🙂"]
+    whole = [e.ids for e in plain.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in fast.encode(texts)] == whole
