@@ -11,6 +11,7 @@ and labelled documents turn this surprise into a probability.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -61,9 +62,10 @@ def maximal_segments(scores: Iterator[tuple[int, float]], size: int, drift: floa
     each of the ``size`` places also costs ``drift``. Every candidate keeps
     the running sum before and after it. A new one joins the nearest earlier
     candidate that began lower, if that one also ended lower, with all
-    between them.
+    between them. Each keeps a link to that candidate, so that a search skips
+    what lies between, and the whole pass takes linear time.
     """
-    found: list[list[float]] = []  # first, end, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, sum before, sum after, link
     total = 0.0
     for place, score in scores:
         before = total - drift * place
@@ -71,17 +73,17 @@ def maximal_segments(scores: Iterator[tuple[int, float]], size: int, drift: floa
         after = total - drift * (place + 1)
         if after <= before:
             continue
-        now = [place, place + 1, before, after]
+        first, j = place, len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= now[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= now[3]:
-                found.append(now)
+            while j >= 0 and found[j][2] >= before:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= after:
+                found.append((first, place + 1, before, after, j))
                 break
-            now = [found[j][0], now[1], found[j][2], now[3]]
+            first, _, before, _, link = found[j]
             del found[j:]
-    return [(int(a), int(b), after - before) for a, b, before, after in found if b <= size]
+            j = link
+    return [(a, b, after - before) for a, b, before, after, _ in found if b <= size]
 
 
 def decay_rate(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -126,19 +128,19 @@ class ToxicityModel:
 
     def passages(self, words: list[str]) -> list[tuple[int, int, float]]:
         """Significant passages: first word, one past the last, and surprise (minus log of the expected count)."""
-        first = {w: i for i, w in reversed(list(enumerate(words)))}  # a repeated word is no new evidence
-        hits = sorted((i, s) for w, i in first.items() if (s := self.scores[w]))
-        chance = np.log(max(len(words), 1))
+        first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))  # a repeated word is no new evidence
+        hits = sorted((i, s) for i, s in zip(first.values(), map(self.scores.__getitem__, first)) if s)
+        chance = math.log(max(len(words), 1))
         surprises = ((a, b, self.rate * s - chance) for a, b, s in maximal_segments(hits, len(words), DRIFT))
         return [x for x in surprises if x[2] > 0]
 
     def surprise(self, words: list[str]) -> float:
         """The text's evidence: its significant passages' surprises together, on a logarithmic scale."""
-        return float(np.log1p(sum(x[2] for x in self.passages(words))))
+        return math.log1p(sum(x[2] for x in self.passages(words)))
 
     def score(self, words: list[str]) -> float:
         """Probability that a reader marks the text as toxic."""
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.surprise(words) + self.offset, -30, 30))))
+        return 1 / (1 + math.exp(-min(max(self.slope * self.surprise(words) + self.offset, -30), 30)))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
