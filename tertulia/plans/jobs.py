@@ -368,7 +368,7 @@ def core_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None =
     raw = _raw(spark, tables_dir)
     # Validate before anything is written, so a bad batch leaves no table behind.
     C.clean_messages(raw["messages"], strict=True)
-    wh = W.full_load(spark, raw, root, tables=core, strict_messages=True, overwrite_owner=True)
+    wh = W.full_load(spark, raw, root, tables=core, overwrite_owner=True)
     return W.load_counts_frame(spark, wh, ("users", "chats", "members", "messages"))
 
 

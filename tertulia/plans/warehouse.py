@@ -223,7 +223,8 @@ def full_load(
     The merged table is persisted once and feeds both the table write and the
     quarantine write; children then read their parents back from storage.
     Running the load again over the same input leaves the same warehouse and
-    counts, because every upsert is idempotent. Returns the warehouse as
+    counts, because every upsert is idempotent. Quarantined rows are kept per
+    table version, so those of one load can be told from those of a rerun. Returns the warehouse as
     written, with ``load_counts`` filled in.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -257,7 +258,7 @@ def full_load(
         if TABLES[table].foreign_keys:
             flagged.filter(F.col(BROKEN_COLUMN).isNotNull()).select(
                 *TABLES[table].columns, F.col(BROKEN_COLUMN).alias("constraint")
-            ).write.mode("append").parquet(f"{root.rstrip('/')}/_quarantine/{table}")
+            ).write.parquet(f"{root.rstrip('/')}/_quarantine/{table}/version={version}")
         flagged.unpersist()
         return table, read_entries(spark, root, table, version, entries), rows
 
