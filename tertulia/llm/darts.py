@@ -7,9 +7,11 @@ earliest dart. Two sets agree in a coordinate with the probability of their
 weighted Jaccard similarity.
 
 Texts that agree in a whole band of coordinates meet in a bucket. Each is
-paired with the bucket's leaders only, so a bucket of any size gives a linear
-number of pairs; every pair's similarity is then worked out exactly from the
-shingles, and what is linked shares a class.
+paired with a few leaders of the bucket first; every likely pair's similarity
+is worked out exactly from the shingles, and what is linked shares a class.
+Buckets that still hold several classes go on with new and more leaders, until
+no two members of different classes are left uncompared. Most members share a
+class early, so that few pairs of a large group are ever compared.
 """
 
 from __future__ import annotations
@@ -30,8 +32,12 @@ BANDS = 24
 BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
 LEADERS = (0, 0x5DEECE66D1CE4E5B, 0x2545F4914F6CDD1D)
+FIRST_BLOCK, LARGEST_BLOCK = 16, 512
+CHUNK = 512
 CACHED_WORDS = 500_000
 MAP_BITS = 1 << 25
+#: Agreeing coordinates of a likely pair: six standard errors below the threshold; the exact test follows.
+LEAST_AGREEING = int(COORDINATES * SIMILARITY - 6 * (COORDINATES * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -211,6 +217,68 @@ def _possibly_in(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return docs.select("row", "doc_id", "text").mapInArrow(run, "row long, doc_id long, text string")
 
 
+def _similar(rows: DataFrame, likely: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose texts' similarity reaches the threshold."""
+    return _pairs_that(likely, _sets_of(rows, likely.select(F.explode(F.array("a", "b")).alias("row"))), "shingles", lambda x, y: jaccard(x, y) >= SIMILARITY)
+
+
+def _sets_of(rows: DataFrame, some: DataFrame) -> DataFrame:
+    """node and shingles of the rows whose ``row`` is among ``some``."""
+    needed = keep(some.distinct(), "texts-to-compare")
+    texts = _possibly_in(rows, needed).join(needed, "row", "left_semi").dropDuplicates(["row"])
+    return keep(shingle_sets(texts, "row").withColumnRenamed("row", "node"), "shingles")
+
+
+def _undecided(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """bucket, node, component and n, the bucket's size, for members of buckets that hold several classes."""
+    now = members.select("bucket", "node").join(linked, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    several = now.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low != high").select("bucket", "n")
+    return keep(now.join(several, "bucket"), "undecided")
+
+
+def _next_leaders(members: DataFrame, block: int) -> DataFrame:
+    """About ``block`` members of each bucket, all of a smaller one.
+
+    The member that meets most others over all its buckets is among them: it
+    is the likeliest to be what the others were copied from.
+    """
+    crowds = members.groupBy("node").agg(F.sum("n").alias("crowd"))
+    slot = F.when(F.col("n") <= block, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(block)))
+    first = F.max(F.struct("crowd", "node", "component")).alias("first")
+    return keep(members.join(crowds, "node").groupBy("bucket", "n", slot.alias("slot")).agg(first).select(
+        "bucket", "first.*", "n"), "leaders")
+
+
+def _links_with(leaders: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) that link the classes of leaders and members of their buckets.
+
+    A large bucket's members are dealt over chunks, each of which gets all
+    leaders. Within a chunk classes merge at once, so that it gives fewer
+    pairs than it has texts.
+    """
+
+    def run(chunk: pa.Table) -> pa.Table:
+        crowd, node, component = (chunk[c].to_numpy() for c in ("crowd", "node", "component"))
+        component, sets = component.copy(), chunk["shingles"].to_pylist()
+        signed = np.frombuffer(b"".join(chunk["signature"].to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
+        links = []
+        for i in np.argsort(-crowd, kind="stable")[: np.count_nonzero(crowd)]:
+            apart = np.flatnonzero(component != component[i])
+            for j in apart[(signed[apart] == signed[i]).sum(axis=1) >= LEAST_AGREEING]:
+                if component[j] != component[i] and jaccard(sets[i], sets[j]) >= SIMILARITY:
+                    links.append(sorted((int(node[i]), int(node[j]))))
+                    component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    chunks = F.ceil(F.col("n") / CHUNK).cast("int")
+    dealt = members.join(leaders.select("bucket", "node"), ["bucket", "node"], "left_anti").select(
+        "bucket", F.pmod(F.xxhash64("node"), chunks).cast("int").alias("chunk"), "node", "component", F.lit(0).cast("long").alias("crowd"))
+    sent = leaders.select("bucket", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), "node", "component", "crowd")
+    return keep(dealt.unionByName(sent).join(texts, "node").groupBy("bucket", "chunk").applyInArrow(run, "a long, b long"), "similar-pairs")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """The rows with a key from id and text: the same in every scan, however the files are split."""
     return docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
@@ -231,15 +299,23 @@ def _classes(keyed: DataFrame) -> DataFrame:
         F.count("*").alias("n"), *[F.min(F.col("node").bitwiseXOR(F.lit(x))).alias(f"l{i}") for i, x in enumerate(LEADERS)]
     ).where("n > 1").select("bucket", F.array_distinct(F.array(
         *[F.col(f"l{i}").bitwiseXOR(F.lit(x)) for i, x in enumerate(LEADERS)])).alias("leaders"))
-    led = bands.join(leaders, "bucket").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
-    met = led.select(F.col("node").alias("a"), F.explode("leaders").alias("b")).where("a != b")
-    pairs = keep(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidate-pairs")
-    # four standard errors below the threshold; the exact test follows
-    least = int(COORDINATES * SIMILARITY - 4 * (COORDINATES * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
-    likely = keep(_pairs_that(pairs, nodes, "signature", lambda x, y: agreeing(x, y) >= least), "likely-pairs")
-    needed = keep(likely.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "texts-to-compare")
-    sets = keep(shingle_sets(_possibly_in(rows, needed).join(needed, "row", "left_semi").dropDuplicates(["row"]), "row").withColumnRenamed("row", "node"), "shingles")
-    linked = components(_pairs_that(likely, sets, "shingles", lambda x, y: jaccard(x, y) >= SIMILARITY))
+    met = keep(bands.join(leaders, "bucket"), "shared-buckets")
+    led = met.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
+    pairs = led.select(F.col("node").alias("a"), F.explode("leaders").alias("b")).where("a != b")
+    pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidate-pairs")
+    likely = keep(_pairs_that(pairs, nodes, "signature", lambda x, y: agreeing(x, y) >= LEAST_AGREEING), "likely-pairs")
+    linked = components(_similar(rows, likely))
+    left, block = _undecided(met.where(~F.array_contains("leaders", F.col("node"))), linked), FIRST_BLOCK
+    if not left.isEmpty():
+        texts = keep(_sets_of(rows, left.select(F.col("node").alias("row"))).join(nodes, "node"), "undecided-texts")
+    while not left.isEmpty():
+        leaders = _next_leaders(left, block)
+        links = _links_with(leaders, left, texts)
+        if not links.isEmpty():
+            known = linked.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+            linked = components(known.unionByName(links))
+        left = _undecided(left.join(leaders, ["bucket", "node"], "left_anti"), linked)
+        block = min(8 * block, LARGEST_BLOCK)
     classes = alike.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("class"))
     return keep(signed.select("row", "doc_id", F.coalesce("digest", F.col("row").cast("string").cast("binary")).alias("digest")).join(
         classes, "digest").select("row", "doc_id", "class"), "classes")
