@@ -6,7 +6,8 @@ minimum-covariance-determinant estimate is found by concentration steps:
 take the half and more of the documents closest to the centre, estimate mean
 and covariance anew from them, repeat. Every step is one aggregate of a few
 numbers per group, combined before the shuffle, so a group may hold any share
-of the rows.
+of the rows. Groups too small for an estimate of their own are judged by that
+of their language, or of the whole corpus.
 """
 
 from __future__ import annotations
@@ -84,19 +85,21 @@ def _distance(values: list[Column], mean: list[Column], root: list[list[Column]]
     return reduce(add, [z * z for z in solved])
 
 
-def robust_distances(rows: DataFrame, columns: dict[str, float], group: list[str], usable: Column) -> DataFrame:
+def robust_distances(rows: DataFrame, columns: dict[str, float], group: list[str], usable: Column, few: bool = False) -> DataFrame:
     """Add ``distance``: how far each row lies from its group's robust centre, squared and scaled to chi-square.
 
     ``columns`` has each statistic's least spread, which keeps statistics
     that hardly vary in a group usable. Only ``usable`` rows shape the
     estimate; groups with fewer than ``LEAST_GROUP`` of them have a null
-    distance. Null group keys are groups like others.
+    distance. Null group keys are groups like others. The estimates of ``few``
+    groups are sent to every task, so that large groups aren't shuffled.
     """
     names = list(columns)
     n = len(names)
     values = [F.col(c) for c in names]
     match = lambda stats: reduce(lambda a, g: a & F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")), group, F.lit(True))
-    joined = lambda stats: rows.alias("r").join(stats.alias("s"), match(stats), "left").select("r.*", *[
+    sent = F.broadcast if few else lambda stats: stats
+    joined = lambda stats: rows.alias("r").join(sent(stats).alias("s"), match(stats), "left").select("r.*", *[
         f"s.{c}" for c in stats.columns if c not in group])
     core = rows.where(usable)
     middle = core.groupBy(*group).agg(*[F.percentile_approx(c, 0.5).alias(f"m_{c}") for c in names], F.count("*").alias("_n"))
@@ -112,7 +115,7 @@ def robust_distances(rows: DataFrame, columns: dict[str, float], group: list[str
     for _ in range(STEPS):
         placed = joined(stats).withColumn("_d", _distance(values, centre, root)).where(usable)
         limit = placed.groupBy(*group).agg(F.percentile_approx("_d", NORMAL_SHARE).alias("_limit"))
-        inner = placed.alias("r").join(limit.alias("s"), match(limit), "inner").where("_d <= _limit")
+        inner = placed.alias("r").join(sent(limit).alias("s"), match(limit), "inner").where("_d <= _limit")
         moments = inner.groupBy(*[F.col(f"r.{g}").alias(g) for g in group]).agg(
             F.first("_n").alias("_n"), *[F.avg(c).alias(f"m_{c}") for c in names],
             *[F.covar_pop(a, b).alias(f"c_{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])],
@@ -128,7 +131,7 @@ def robust_distances(rows: DataFrame, columns: dict[str, float], group: list[str
     # the closest rows understate the spread: stretch their median to chi-square's, never shrink
     median = placed.where(usable).groupBy(*group).agg(
         F.greatest(F.percentile_approx("_d", 0.5) / F.lit(chi_square(n, 0.0)), F.lit(1.0)).alias("_stretch"))
-    scaled = placed.alias("r").join(median.alias("s"), match(median), "left")
+    scaled = placed.alias("r").join(sent(median).alias("s"), match(median), "left")
     return scaled.select(
         *[f"r.{c}" for c in rows.columns],
         F.when(F.col("_n") >= LEAST_GROUP, F.col("_d") / F.col("_stretch")).alias("distance"))
@@ -145,14 +148,20 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     base_failed: fewer than 50 words, or over half of them in repeated
     windows. kept: neither that nor an outlier among its language and source.
-    Where too few documents share these, the base rules alone decide. Null
+    Where too few documents share these, all of the language count, and where
+    these are too few, the whole corpus; the base rules alone decide only if
+    that is too small as well. distance is from the centre used. Null
     texts fail; null languages and sources are groups of their own; repeated
     rows are judged each; other columns are ignored.
     """
     counted = measure(docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text", "lang", "source")).drop("text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = keep(counted.withColumn("base_failed", failed).select("*", *[F.expr(x).alias(name) for name, (x, _) in STATISTICS.items()]), "text-statistics")
-    judged = robust_distances(rows, {k: least for k, (_, least) in STATISTICS.items()}, ["lang", "source"], ~F.col("base_failed"))
+    least = {k: spread for k, (_, spread) in STATISTICS.items()}
+    judged = robust_distances(rows, least, ["lang", "source"], ~F.col("base_failed")).withColumnRenamed("distance", "in_source")
+    for group, name in ((["lang"], "in_language"), ([], "in_corpus")):
+        judged = robust_distances(keep(judged, "outlier-distances"), least, group, ~F.col("base_failed"), few=True).withColumnRenamed("distance", name)
+    judged = judged.withColumn("distance", F.coalesce("in_source", "in_language", "in_corpus"))
     inside = F.coalesce(F.col("distance") <= chi_square(len(STATISTICS), CUTOFF_SIGMAS), F.lit(True))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
