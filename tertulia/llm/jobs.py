@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tertulia.llm import darts, encoding, mixing, outliers, packing, patience, ppm, segments, voronoi
+from tertulia.llm import audit, darts, encoding, mixing, outliers, packing, patience, ppm, segments, substrings, voronoi, whitening
 from tertulia.llm.common import fold
 
 TOXIC_FROM = 0.3
@@ -84,3 +84,20 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licence notice."""
     return patience.scan_licences(documents(spark, tables_dir))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words, how many repeat an earlier document, and a digest of the others."""
+    return substrings.without_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components; a deviation too large for a long is null."""
+    found = whitening.whitened(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each order of five text filters removes at each step, per source."""
+    return audit.filter_interactions(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))

@@ -46,13 +46,14 @@ def forms(token: str) -> list[str]:
 def log_odds(toxic: np.ndarray, other: np.ndarray, all_toxic: float, all_other: float) -> np.ndarray:
     """Cautious log-odds of tokens counted in two sets, with a Dirichlet prior of the joint frequencies.
 
-    Three standard errors are taken off the distance from 0; what is left of
-    rare or even tokens is 0.
+    Two standard errors, those of the counts alone, are taken off the distance
+    from 0: a word of few toxic documents and no other keeps a score, even or
+    very rare tokens get 0.
     """
     prior = PRIOR_TOKENS * (toxic + other) / max(all_toxic + all_other, 1.0)
     odds = np.log((toxic + prior) / (all_toxic + PRIOR_TOKENS)) - np.log((other + prior) / (all_other + PRIOR_TOKENS))
-    error = np.sqrt(1 / (toxic + prior) + 1 / (other + prior))
-    return np.sign(odds) * np.maximum(np.abs(odds) - 3 * error, 0)
+    error = np.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))
+    return np.sign(odds) * np.maximum(np.abs(odds) - 2 * error, 0)
 
 
 def maximal_segments(scores: Iterator[tuple[int, float]], size: int, drift: float) -> list[tuple[int, int, float]]:
@@ -126,17 +127,23 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def passages(self, words: list[str]) -> list[tuple[int, int, float]]:
-        """Significant passages: first word, one past the last, and surprise (minus log of the expected count)."""
-        first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))  # a repeated word is no new evidence
-        hits = sorted((i, s) for i, s in zip(first.values(), map(self.scores.__getitem__, first)) if s)
+    def passages(self, words: list[str], once: bool = False) -> list[tuple[int, int, float]]:
+        """Significant passages: first word, one past the last, and surprise (minus log of the expected count).
+
+        With ``once`` only a word's first occurrence scores.
+        """
+        if once:
+            first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
+            hits = sorted((i, s) for i, s in zip(first.values(), map(self.scores.__getitem__, first)) if s)
+        else:
+            hits = [(i, s) for i, s in enumerate(map(self.scores.__getitem__, words)) if s]
         chance = math.log(max(len(words), 1))
         surprises = ((a, b, self.rate * s - chance) for a, b, s in maximal_segments(hits, len(words), DRIFT))
         return [x for x in surprises if x[2] > 0]
 
     def surprise(self, words: list[str]) -> float:
-        """The text's evidence: its significant passages' surprises together, on a logarithmic scale."""
-        return math.log1p(sum(x[2] for x in self.passages(words)))
+        """The text's evidence: its passages' surprises together, on a logarithmic scale; a repeated word is no new evidence."""
+        return math.log1p(sum(x[2] for x in self.passages(words, once=True)))
 
     def score(self, words: list[str]) -> float:
         """Probability that a reader marks the text as toxic."""
