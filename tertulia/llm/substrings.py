@@ -29,7 +29,7 @@ from tertulia.llm.common import in_batches, keep
 WINDOW = 50
 PREFIX = 10
 GROUP_WORDS = 200_000
-BYTES_TOGETHER = 1 << 22
+BYTES_TOGETHER = 1 << 21
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASES = {base: pow(base, -1, 2**64) for base in (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)}
 _BYTES, _WORDS = _BASES
@@ -74,7 +74,7 @@ def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about 4 MB of text each, or a single longer text."""
+    """Parts of a batch with about 2 MB of text each, or a single longer text."""
     sizes = np.cumsum(batch.column(text).fill_null("").to_pandas().str.len().to_numpy(dtype=np.int64)) if batch.num_rows else []
     at = 0
     while at < batch.num_rows:
@@ -93,7 +93,7 @@ def windows_digests(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 def pieces(docs: DataFrame) -> DataFrame:
     """Runs of windows that share their prefix: doc_id, page, start and length in words, prefix, digest.
 
-    ``page`` tells texts with the same doc_id apart. Rows without an id and
+    ``page`` names the text, apart from others with the same doc_id. Rows without an id and
     texts shorter than a window have no pieces.
     """
 
@@ -169,7 +169,7 @@ def repeats_in_group(leaves: pa.Table) -> pa.Table:
 
 def _cut(texts: DataFrame, wanted: DataFrame, windows: bool) -> DataFrame:
     """The word hashes of the wanted pieces, or a digest for each of their windows."""
-    lists = wanted.groupBy("doc_id", "page").agg(F.collect_list(F.struct("start", "length", "bin")).alias("wanted"))
+    lists = wanted.groupBy("page").agg(F.collect_list(F.struct("start", "length", "bin")).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for whole in batches:
@@ -192,42 +192,47 @@ def _cut(texts: DataFrame, wanted: DataFrame, windows: bool) -> DataFrame:
                 yield out | {"doc_id": batch.column(0).take(rows), "page": batch.column(1).take(rows), "start": start.astype(np.int32)}
 
     schema = "doc_id long, page long, start int, " + ("window long" if windows else "bin long, words binary")
-    return in_batches(texts.join(lists, ["doc_id", "page"]).select("doc_id", "page", "text", "wanted"), run, schema)
+    return in_batches(texts.join(lists, "page").select("doc_id", "page", "text", "wanted"), run, schema)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("page"), "text")
+    """doc_id, page, text. All joins with texts are by ``page`` alone, so that Spark deals the texts out once for all of them."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("page"), "text")
 
 
-def repeated_passages(docs: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
-    """Runs of words covered by windows that also start in a document with a smaller doc_id: doc_id, page, start, length.
-
-    Runs of one document may overlap. Null ids neither repeat others nor are repeated.
-    """
-    texts = _texts(docs)
+def _repeats(texts: DataFrame, group_words: int) -> DataFrame:
     every = keep(pieces(texts), "pieces")
     shared = every.groupBy("prefix").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("prefix")
     several = keep(every.join(shared, "prefix", "left_semi"), "shared-pieces")
     # the least document of a piece is looked up by piece and document, so that a piece of many documents is spread over all tasks
     least = keep(several.groupBy("prefix", "digest").agg(F.min("doc_id").alias("doc_id"), F.max("length").alias("words")), "least-documents")
-    found = several.join(least.drop("words"), ["prefix", "digest", "doc_id"], "left_anti").select("doc_id", "page", "start", "length")
+    marked = keep(several.join(least.select("prefix", "digest", "doc_id", F.lit(True).alias("first")), ["prefix", "digest", "doc_id"], "left")
+                  .select("doc_id", "page", "start", "length", "prefix", "first"), "marked-pieces")
     branching = keep(least.groupBy("prefix").agg(
         F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.sum("words").alias("words")).where("a < b").select("prefix", "words"), "prefixes")
     total = branching.where(F.col("words") <= group_words).agg(F.sum("words")).first()[0] or 0
     bins = -(-total // group_words) or 1
-    leaves = keep(
-        several.join(least.drop("words"), ["prefix", "digest", "doc_id"], "left_semi").join(branching, "prefix")
-        .select("doc_id", "page", "start", "length", "words", F.pmod("prefix", F.lit(bins).cast("long")).alias("bin")), "leaves")
+    leaves = keep(marked.where("first").join(branching, "prefix").select(
+        "page", "start", "length", "words", F.pmod("prefix", F.lit(bins).cast("long")).alias("bin")), "leaves")
     in_memory = _cut(texts, leaves.where(F.col("words") <= group_words), windows=False)
-    found = found.unionByName(in_memory.groupBy("bin").applyInArrow(repeats_in_group, "doc_id long, page long, start int, length int"))
+    found = marked.where("first IS NULL").select("doc_id", "page", "start", "length").unionByName(
+        in_memory.groupBy("bin").applyInArrow(repeats_in_group, "doc_id long, page long, start int, length int"))
     if branching.where(F.col("words") > group_words).isEmpty():
         return found
-    lengthened = keep(_cut(texts, leaves.where(F.col("words") > group_words), windows=True), "windows")
+    lengthened = _cut(texts, leaves.where(F.col("words") > group_words), windows=True)
     first = lengthened.groupBy("window").agg(F.min("doc_id").alias("doc_id"))
     return found.unionByName(lengthened.join(first, ["window", "doc_id"], "left_anti").select(
         "doc_id", "page", "start", F.lit(WINDOW).alias("length")))
 
 
+def repeated_passages(docs: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
+    """Runs of words covered by windows that also start in a document with a smaller doc_id: doc_id, start, length.
+
+    Runs of one document may overlap. Null ids neither repeat others nor are repeated.
+    """
+    return _repeats(_texts(docs), group_words).drop("page")
+
+
 def without_repeats(docs: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
     """Every document without the words that repeat an earlier one: doc_id, n_words, n_removed, kept.
 
@@ -237,7 +242,8 @@ def without_repeats(docs: DataFrame, group_words: int = GROUP_WORDS) -> DataFram
     of fewer than 50 words or without an id lose none. Repeated rows are
     judged alike; other columns are ignored; an empty table gives no rows.
     """
-    runs = repeated_passages(docs, group_words).groupBy("doc_id", "page").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    texts = _texts(docs)
+    runs = _repeats(texts, group_words).groupBy("page").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for whole in batches:
@@ -254,5 +260,5 @@ def without_repeats(docs: DataFrame, group_words: int = GROUP_WORDS) -> DataFram
                     kept.append(b" ".join(words).decode("utf-8", "surrogatepass"))
                 yield {"doc_id": batch.column(0), "n_words": sizes, "n_removed": removed, "kept": kept}
 
-    joined = _texts(docs).join(runs, ["doc_id", "page"], "left").select("doc_id", "text", "runs")
+    joined = texts.join(runs, "page", "left").select("doc_id", "text", "runs")
     return in_batches(joined, run, "doc_id long, n_words long, n_removed long, kept string")
