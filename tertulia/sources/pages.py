@@ -11,8 +11,8 @@ total_pages}`` form. Two readers turn them into raw entity rows:
   resource straight from the interface. Page 1 gives the page count; the
   remaining pages are split into input partitions of consecutive pages, so
   executors fetch them in parallel and a failed task refetches only its pages.
-  :func:`read_children` does the same per parent id (members and messages of
-  each chat, reactions of each message).
+
+:mod:`tertulia.sources.extract` reads whole extracts, child listings included.
 
 The HTTP call itself is injected as ``fetch(resource, page, page_size) ->
 envelope dict``, named as ``"module:function"`` so executors can import it.
@@ -137,42 +137,6 @@ def read_paged(spark, resource: str, fetch: str, entity: str | None = None, page
     )
 
 
-def read_children(parents: DataFrame, parent_column: str, resource: str, entity: str, fetch: str,
-                  page_size: int = DEFAULT_PAGE_SIZE, parallelism: int | None = None) -> DataFrame:
-    """All pages of a child resource for every parent id, keeping the parent id.
-
-    ``resource`` is a template such as ``"chats/{id}/messages"``. Parents are
-    spread over ``parallelism`` tasks (which also caps concurrent load on the
-    service); each task pages through its parents' children.
-    """
-    import pandas as pd
-
-    cols = [c.split(" ")[0] for c in RAW_DDL[entity].split(", ")]
-    out_schema = f"parent_id bigint, {RAW_DDL[entity]}"
-    ids = parents.select(F.col(parent_column).cast("long").alias("parent_id")).distinct()
-    if parallelism:
-        ids = ids.repartition(parallelism, "parent_id")
-
-    def fetch_all(frames):
-        get = resolve(fetch)
-        for pdf in frames:
-            rows = []
-            for pid in pdf["parent_id"].tolist():
-                page, pages = 1, None
-                while pages is None or page <= pages:
-                    env = get(resource.format(id=pid), page, page_size)
-                    items = env.get("items") or []
-                    for pos, item in enumerate(items):
-                        rows.append([pid] + [((page - 1) * page_size + pos) if c == "seq" else item.get(c)
-                                             for c in cols])
-                    pages = pages_of(env, page_size) if pages is None else pages  # None: until an empty page
-                    page += 1
-                    yield pd.DataFrame(rows, columns=["parent_id"] + cols)
-                    rows = []
-
-    return ids.mapInPandas(fetch_all, out_schema)
-
-
 def fetch_landed_page(resource: str, page: int, page_size: int) -> dict:
     """A ``fetch`` that serves pages landed in a folder instead of calling the service.
 

@@ -3,7 +3,7 @@
 import json
 import os
 
-from tertulia.sources.pages import decode_pages, read_children, read_paged
+from tertulia.sources.pages import decode_pages, read_paged
 
 FETCH = "tertulia.sources.pages:fetch_landed_page"
 
@@ -30,29 +30,11 @@ def test_read_paged_and_decode_agree(spark, scratch):
     assert sorted((r.seq, r.id, r.handle) for r in decoded) == sorted((r.seq, r.id, r.handle) for r in rows)
 
 
-def test_short_envelopes_and_children(spark, scratch):
-    for chat, items in ((1, [1, 2, 3]), (2, [])):
-        pages = {}
-        for n in range(0, max(len(items), 1), 2):
-            chunk = items[n:n + 2]
-            pages[n // 2 + 1] = {"items": [{"id": m, "chat_id": chat, "sender_id": 1, "body": "x",
-                                            "created_at": "2024-01-01T00:00:00", "edited_at": None,
-                                            "reply_to_id": None} for m in chunk], "total_pages": 2 if chat == 1 else 0}
-        land(f"{scratch}/chats/{chat}/messages", pages)
-    parents = spark.createDataFrame([(1,), (2,), (3,)], "chat_id bigint")
-    got = read_children(parents, "chat_id", f"{scratch}/chats/{{id}}/messages", "messages", FETCH, page_size=2,
-                        parallelism=2).collect()
-    assert sorted((r.parent_id, r.id, r.seq) for r in got) == [(1, 1, 0), (1, 2, 1), (1, 3, 2)]
-
-
 def test_short_and_empty_pages_lose_nothing(spark, scratch):
     capped = [[1, 2], [], [3, 4], [5]]  # a service that gives two rows a page, however many are asked for
     land(f"{scratch}/capped", {n: {"items": [user(i) for i in ids], "total_pages": 4} for n, ids in enumerate(capped, 1)})
     whole = read_paged(spark, f"{scratch}/capped", FETCH, entity="users", page_size=3, pages_per_partition=4)
     assert sorted(r.id for r in whole.collect()) == [1, 2, 3, 4, 5]
-    land(f"{scratch}/7", {n: {"items": [user(i) for i in ids], "total_pages": 4} for n, ids in enumerate(capped, 1)})
-    children = read_children(spark.createDataFrame([(7,)], "id long"), "id", scratch + "/{id}", "users", FETCH, page_size=3)
-    assert sorted(r.id for r in children.collect()) == [1, 2, 3, 4, 5]
 
 
 def test_a_listing_without_totals_is_read_to_its_empty_page(spark, scratch):
