@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from tertulia.plans import loads as LD
 from tertulia.plans import warehouse as W
 from tertulia.plans.warehouse import Warehouse
 from tertulia.session import scratch_path, shared_dir
-from tertulia.sources.warehouse import append_rows, read_table, write_table
+from tertulia.sources.warehouse import append_rows, copy_table, publish_together, read_table, write_data, write_table
 from tertulia.streaming import live as ST
 from tertulia.sources.tables import read_raw, read_raw_tables
 
@@ -410,15 +411,23 @@ def extract_booking_date(spark: SparkSession, tables_dir: str, explicit: bool =
 
 
 def _scratch_warehouse(spark: SparkSession, wh: Warehouse, tables: tuple[str, ...], root: str | None) -> str:
-    """A durable copy of some warehouse tables to append to, when no warehouse folder is given."""
+    """Tables to append to, when no warehouse folder is given: the loaded ones, with their files shared."""
     if root is not None:
         return root
     root = scratch_path(spark, "warehouse")
     for name in tables:
-        write_table(wh[name], root, name)
+        copy_table(spark, wh.root, root, name)
     return root
 
 
+def _append_bookings(spark: SparkSession, created: DataFrame, root: str) -> None:
+    """Append bookings and their events in one step."""
+    new_b, new_e = B.new_booking_rows(created)
+    publish_together(spark, root, {
+        "fact_bookings": write_data(new_b, root, "fact_bookings", append=True),
+        "fact_booking_events": write_data(new_e, root, "fact_booking_events", append=True)}, f"bookings-{uuid.uuid4().hex}")
+
+
 def create_bookings(spark: SparkSession, tables_dir: str, trigger: str = "keyword",
                     warehouse_dir: str | None = None) -> DataFrame:
     """Book every triggering message not yet booked and append the bookings and events."""
@@ -431,9 +440,7 @@ def create_bookings(spark: SparkSession, tables_dir: str, trigger: str = "keywor
         last = None
     created = B.create_bookings(wh.messages, bookings, events, trigger, last_ids=last).checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("fact_bookings", "fact_booking_events"), warehouse_dir)
-    new_b, new_e = B.new_booking_rows(created)
-    append_rows(new_b, root, "fact_bookings")
-    append_rows(new_e, root, "fact_booking_events")
+    _append_bookings(spark, created, root)
     return created
 
 
@@ -482,8 +489,11 @@ def lookup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_users(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply sign-up requests and append the created users to the user dimension."""
     wh = warehouse_for(spark, tables_dir)
-    outcomes, created = O.register_users(wh.users, read_raw(spark, tables_dir, "user_requests"),
-                                         last_user_id=wh.max_key("dim_users"))
+    users, last = wh.users, wh.max_key("dim_users")
+    if warehouse_dir is not None:  # earlier sign-ups there count
+        users = read_table(spark, warehouse_dir, "dim_users")
+        last = B.max_id(users, "user_id")
+    outcomes, created = O.register_users(users, read_raw(spark, tables_dir, "user_requests"), last_user_id=last)
     outcomes = outcomes.checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("dim_users",), warehouse_dir)
     new_users = created.select(
@@ -508,8 +518,11 @@ def append_messages(spark: SparkSession, tables_dir: str, requests: DataFrame,
                     warehouse_dir: str | None = None) -> DataFrame:
     """Accept message requests, append the created ones to the message fact; outcome per request."""
     wh = warehouse_for(spark, tables_dir)
-    result = O.append_messages(wh.chats, wh.users, wh.messages, requests,
-                               last_message_id=wh.max_key("fact_messages")).checkpoint(eager=True)
+    messages, last = wh.messages, wh.max_key("fact_messages")
+    if warehouse_dir is not None:  # messages posted there earlier can be replied to, and keep their ids
+        messages = read_table(spark, warehouse_dir, "fact_messages")
+        last = B.max_id(messages, "message_id")
+    result = O.append_messages(wh.chats, wh.users, messages, requests, last_message_id=last).checkpoint(eager=True)
     root = _scratch_warehouse(spark, wh, ("fact_messages",), warehouse_dir)
     created = result.filter(F.col("outcome") == "created")
     body = F.coalesce(F.col("body"), F.lit(""))

@@ -1,35 +1,41 @@
 """Warehouse storage on plain Parquet, replaced all-or-nothing.
 
 Parquet has no MERGE and a path cannot be overwritten while it is read, so
-every write goes into a new *data version* and is published by writing a new
-*manifest version*. Readers take the highest manifest version; data of an
-unfinished write is never listed in any manifest, so a failed write leaves the
-table as it was.
+every write goes into a folder of its own and is published by a new
+*manifest version*, which lists the folders that make up the table. Readers
+take the highest version; data of an unfinished write is in no manifest, so a
+failed write leaves the table as it was and never stands in the way of the next.
 
 Layout of a table under the warehouse root::
 
     <table>/data/version=<v>/created_day=<d>/part-*.parquet   partitioned facts
     <table>/data/version=<v>/part-*.parquet                   dimensions
-    <table>/manifest/version=<v>/part-*.parquet               (day, data_version)
-
-A fact's manifest maps each day partition to the data version holding it, so
-an upsert that touches a few days rewrites only those days (a moved row's old
-and new day both count as touched) and reuses every other day's files.
-Nothing is ever deleted; superseded versions can be expired by retention.
+    <table>/manifest/version=<n>/part-*.parquet               (day, data_version, home)
+    _joint/version=<n>/part-*.parquet                         manifests of several tables in one file
+
+An upsert that touches a few days writes only those days anew (a moved row's
+old and new day both count as touched); an append adds a folder with the new
+rows alone. A manifest may also list folders of another warehouse (``home``),
+so a table is copied without copying its rows. Tables that must change
+together are published by one joint manifest. Nothing is ever deleted;
+superseded data can be expired by retention. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tertulia.schemas import TABLES, warehouse_schema
 
-_MANIFEST_DDL = "day date, data_version int"
+_MANIFEST_DDL = "day date, data_version long, home string"
+JOINT_TABLES = ("fact_bookings", "fact_booking_events")
+Entries = list[tuple]
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,10 @@ class TableStore:
     def manifest_root(self) -> str:
         return f"{self.root.rstrip('/')}/{self.name}/manifest"
 
+    @property
+    def joint_root(self) -> str:
+        return f"{self.root.rstrip('/')}/_joint"
+
     @property
     def partition_by(self) -> str | None:
         model = TABLES.get(self.name)
@@ -54,64 +64,95 @@ class TableStore:
         return warehouse_schema(self.name)
 
 
-def _manifests(spark: SparkSession, store: TableStore) -> DataFrame | None:
+def _read_if_there(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
     try:
-        return spark.read.schema(f"{_MANIFEST_DDL}, version int").parquet(store.manifest_root)
+        return spark.read.schema(ddl).parquet(path)
     except AnalysisException:
         return None
 
 
-def current_version(spark: SparkSession, store: TableStore) -> int | None:
-    m = _manifests(spark, store)
-    if m is None:
-        return None
-    row = m.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def _joint_manifests(spark: SparkSession, store: TableStore) -> DataFrame | None:
+    found = _read_if_there(spark, store.joint_root, f"name string, table_version int, mark string, {_MANIFEST_DDL}")
+    return found and found.drop("version")
+
 
+def _current_manifest(spark: SparkSession, store: TableStore) -> tuple[int | None, Entries]:
+    found = [_read_if_there(spark, store.manifest_root, f"{_MANIFEST_DDL}, version int")]
+    if store.name in JOINT_TABLES and (joint := _joint_manifests(spark, store)) is not None:
+        found.append(joint.filter(F.col("name") == store.name).withColumnRenamed("table_version", "version"))
+    latest: tuple[int | None, Entries] = (None, [])
+    for manifests in found:
+        v = None if manifests is None else manifests.agg(F.max("version")).first()[0]
+        if v is not None and (latest[0] is None or v > latest[0]):
+            # One row per day partition and append: metadata, not table rows.
+            rows = manifests.filter(F.col("version") == v).select("day", "data_version", "home").collect()
+            latest = int(v), [tuple(r) for r in rows]
+    return latest
 
-def _current_manifest(spark: SparkSession, store: TableStore) -> tuple[int | None, list[tuple]]:
-    m = _manifests(spark, store)
-    if m is None:
-        return None, []
-    v = current_version(spark, store)
-    if v is None:
-        return None, []
-    # One row per day partition: metadata bounded by the number of days.
-    rows = m.filter(F.col("version") == v).select("day", "data_version").collect()
-    return v, [(r["day"], r["data_version"]) for r in rows]
+
+def _data_entries(store: TableStore, entries: Entries) -> Entries:
+    """Entries that name data; a row without any only records that the version exists."""
+    return [e for e in entries if e[1] is not None and (store.partition_by is None or e[0] is not None)]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the current version of a warehouse table (empty if it was never written)."""
-    version, entries = _current_manifest(spark, TableStore(root, name))
-    return read_entries(spark, root, name, version, entries)
+    return read_entries(spark, root, name, *_current_manifest(spark, TableStore(root, name)))
 
 
-def read_entries(spark: SparkSession, root: str, name: str, version: int | None, entries: list[tuple]) -> DataFrame:
-    """Read a table version from its manifest entries ``(day, data_version)``."""
+def read_entries(spark: SparkSession, root: str, name: str, version: int | None, entries: Entries) -> DataFrame:
+    """Read a table version from its manifest entries ``(day, data_version, home)``."""
     store = TableStore(root, name)
-    schema = store.schema()
-    part = store.partition_by
-    days = [(d, v) for d, v in entries if d is not None]
-    if version is None or (part is not None and not days):
-        return spark.createDataFrame([], schema)
-    if part is None:
-        dv = max(v for _, v in entries)
-        return spark.read.schema(schema).parquet(f"{store.data_root}/version={dv}").select(*schema.fieldNames())
-    paths = [f"{store.data_root}/version={dv}/{part}={day.isoformat()}" for day, dv in days]
-    read_schema = StructType(list(schema.fields) + [StructField("version", IntegerType(), True)])
-    df = spark.read.option("basePath", store.data_root).schema(read_schema).parquet(*paths)
-    return df.select(*schema.fieldNames())
-
-
-def _write_manifest(spark: SparkSession, store: TableStore, version: int, entries: list[tuple]) -> None:
-    # The row without a day records the version itself, so an empty table still has one.
-    rows = [(d, int(v)) for d, v in entries if d is not None] + [(None, int(version))]
-    spark.createDataFrame(rows, _MANIFEST_DDL).coalesce(1).write.mode("error").parquet(
+    schema, part = store.schema(), store.partition_by
+    out = None
+    data = _data_entries(store, entries) if version is not None else []
+    for home in sorted({h or store.data_root for _, _, h in data}):
+        own = [(day, v) for day, v, h in data if (h or store.data_root) == home]
+        if part is None:
+            df = spark.read.schema(schema).parquet(*[f"{home}/version={v}" for _, v in own])
+        else:
+            with_version = StructType([*schema.fields, StructField("version", LongType(), True)])
+            df = spark.read.option("basePath", home).schema(with_version).parquet(
+                *[f"{home}/version={v}/{part}={day.isoformat()}" for day, v in own])
+        df = df.select(*schema.fieldNames())
+        out = df if out is None else out.unionByName(df)
+    return spark.createDataFrame([], schema) if out is None else out
+
+
+def _write_manifest(spark: SparkSession, store: TableStore, version: int, entries: Entries) -> None:
+    # The row without data records the version itself, so an empty table still has one.
+    rows = [*_data_entries(store, entries), (None, None, None)]
+    spark.createDataFrame(rows, _MANIFEST_DDL).coalesce(1).write.mode("append").parquet(
         f"{store.manifest_root}/version={version}"
     )
 
 
+def publish_together(spark: SparkSession, root: str, written: dict[str, tuple[int, Entries]], mark: str) -> None:
+    """Publish what :func:`write_data` returned for several of ``JOINT_TABLES``: all of it, or nothing after a stop.
+
+    ``mark`` names the change, for :func:`is_published`.
+    """
+    rows = [(name, version, mark, *entry) for name, (version, entries) in written.items()
+            for entry in [*_data_entries(TableStore(root, name), entries), (None, None, None)]]
+    joint = TableStore(root, "").joint_root
+    spark.createDataFrame(rows, f"name string, table_version int, mark string, {_MANIFEST_DDL}").coalesce(1).write.mode(
+        "append").parquet(f"{joint}/version={max(v for v, _ in written.values())}")
+
+
+def is_published(spark: SparkSession, root: str, mark: str) -> bool:
+    """Whether a joint change of that name has been published."""
+    joint = _joint_manifests(spark, TableStore(root, ""))
+    return joint is not None and not joint.filter(F.col("mark") == mark).isEmpty()
+
+
+def copy_table(spark: SparkSession, source_root: str, root: str, name: str) -> None:
+    """Make ``name`` under ``root`` hold what it holds under ``source_root``, by listing the same files."""
+    source, store = TableStore(source_root, name), TableStore(root, name)
+    _, entries = _current_manifest(spark, source)
+    current, _ = _current_manifest(spark, store)
+    _write_manifest(spark, store, (current or 0) + 1, [(d, v, h or source.data_root) for d, v, h in _data_entries(source, entries)])
+
+
 def _written_days(spark: SparkSession, store: TableStore, version: int) -> list:
     """Day partitions present in a written data version, from the file listing alone."""
     import datetime as _dt
@@ -145,9 +186,9 @@ def write_table(
     replace_days: list | None = None,
     observation: Observation | None = None,
     observed: list | None = None,
-    known: tuple[int | None, list[tuple]] | None = None,
-) -> tuple[int, list[tuple]]:
-    """Write ``df`` as the next version of a warehouse table; returns that version.
+    known: tuple[int | None, Entries] | None = None,
+) -> tuple[int, Entries]:
+    """Write ``df`` as the next version of a warehouse table and publish it; returns that version.
 
     With ``replace_days`` (facts only) ``df`` holds the new contents of exactly
     those day partitions; every other day keeps its current files. Otherwise
@@ -157,11 +198,31 @@ def write_table(
     current ``(version, entries)`` when the caller already has it. Returns the
     new version and its manifest entries.
     """
+    version, entries = write_data(df, root, name, replace_days, observation, observed, known)
+    _write_manifest(df.sparkSession, TableStore(root, name), version, entries)
+    return version, entries
+
+
+def write_data(
+    df: DataFrame,
+    root: str,
+    name: str,
+    replace_days: list | None = None,
+    observation: Observation | None = None,
+    observed: list | None = None,
+    known: tuple[int | None, Entries] | None = None,
+    append: bool = False,
+) -> tuple[int, Entries]:
+    """:func:`write_table` without publishing: what it returns is the table's next version and its manifest entries.
+
+    With ``append`` the table keeps all it has and ``df`` comes on top.
+    """
     spark = df.sparkSession
     store = TableStore(root, name)
     schema = store.schema()
     current, entries = known if known is not None else _current_manifest(spark, store)
     version = 1 if current is None else current + 1
+    folder = uuid.uuid4().int >> 66  # of this write alone, whatever an interrupted one left behind
     extra = [c for c in df.columns if c.startswith("_")]
     out = _prepare(df.select(*schema.fieldNames(), *extra), store)
     if observation is not None:
@@ -169,44 +230,29 @@ def write_table(
         out = out.observe(observation, *observed)
     out = out.select(*schema.fieldNames())
     part = store.partition_by
-    target = f"{store.data_root}/version={version}"
+    target = f"{store.data_root}/version={folder}"
     if part is None:
         out.write.mode("error").parquet(target)
-        _write_manifest(spark, store, version, [(None, version)])
-        return version, [(None, version)]
+        return version, [*(_data_entries(store, entries) if append else []), (None, folder, None)]
     out.write.mode("error").partitionBy(part).parquet(target)
-    new_days = _written_days(spark, store, version)
-    if replace_days is None:
-        manifest = [(d, version) for d in new_days]
-    else:
-        touched = set(replace_days)
-        manifest = [(d, v) for d, v in entries if d is not None and d not in touched] + [(d, version) for d in new_days]
-    _write_manifest(spark, store, version, manifest)
-    return version, manifest + [(None, version)]
+    new = [(d, folder, None) for d in _written_days(spark, store, folder)]
+    if append:
+        return version, _data_entries(store, entries) + new
+    touched = set(replace_days or [])
+    kept = [] if replace_days is None else [e for e in _data_entries(store, entries) if e[0] not in touched]
+    return version, kept + new
 
 
-def manifest_of(spark: SparkSession, root: str, name: str) -> tuple[int | None, list[tuple]]:
+def manifest_of(spark: SparkSession, root: str, name: str) -> tuple[int | None, Entries]:
     """The current version of a table and its manifest entries."""
     return _current_manifest(spark, TableStore(root, name))
 
 
 def append_rows(df: DataFrame, root: str, name: str) -> int:
-    """Append rows to a warehouse table, rewriting only the day partitions they fall in.
-
-    The touched days are read from the current version and written again
-    together with the new rows as the next version; every other day keeps
-    its files. Returns the new version.
-    """
-    spark = df.sparkSession
-    store = TableStore(root, name)
-    part = store.partition_by
-    if part is None:
-        return write_table(read_table(spark, root, name).unionByName(df), root, name)[0]
-    # One row per touched day: bounded by the number of days in the batch.
-    days = [r[0] for r in df.select(part).distinct().collect()]
-    current = read_table(spark, root, name).filter(F.col(part).isin(days))
-    return write_table(current.unionByName(df.select(*store.schema().fieldNames())), root, name,
-                       replace_days=days)[0]
+    """Append rows to a warehouse table, writing nothing else; returns the new version."""
+    version, entries = write_data(df, root, name, append=True)
+    _write_manifest(df.sparkSession, TableStore(root, name), version, entries)
+    return version
 
 
 def export_report(df: DataFrame, path: str) -> None:
