@@ -59,6 +59,8 @@ WAREHOUSE_DDL = {
         "created_day date, created_hour int"
     ),
     "etl_watermarks": "key string, value timestamp, updated_at timestamp",
+    # keys of entities whose rows wait for a parent that hasn't arrived; each uses the key columns it has
+    "etl_waiting": "entity string, parent string, parent_id bigint, chat_id bigint, user_id bigint, message_id bigint, emoji string",
 }
 
 

@@ -88,3 +88,31 @@ def test_incremental_runs_converge_to_full_load(spark, small, scratch):
     full = build_warehouse(raw)
     for table in ("dim_users", "dim_chats", "bridge_chat_members", "fact_messages"):
         assert as_rows(read_table(spark, root, table).collect()) == as_rows(full[table].collect()), table
+
+
+def test_rows_that_land_before_their_parents_are_loaded_with_them(spark, scratch):
+    """Made-up rows: a message before its sender, one before its chat, and reactions before message and user."""
+    from tertulia.plans.loads import incremental_load
+    from tertulia.plans.warehouse import build_warehouse
+
+    day = lambda n: f"2024-01-{n:02d}T10:00:00"
+    rows = {
+        "users": [(1, "a", "A", day(1), 1), (5, "late", "L", day(20), 2)],
+        "chats": [(1, "group", "G", day(1), 1), (2, "group", "H", day(20), 2)],
+        "members": [(1, 1, "admin", day(1), 1), (1, 5, "member", day(2), 2), (2, 1, "member", day(3), 3)],
+        "messages": [(10, 1, 5, "before its sender", day(3), None, None, 1), (11, 2, 1, "before its chat", day(4), None, None, 2),
+                     (12, 2, 1, "first in an unknown chat", day(4), None, None, 3), (12, 1, 1, "then edited", day(5), None, None, 4),
+                     (13, 1, 77, "sender never comes", day(5), None, None, 5), (10, 1, 5, "edited", day(6), None, None, 6)],
+        "reactions": [(10, 1, "x", day(7), 1), (11, 5, "y", day(8), 2), (12, 5, "z", day(9), 3), (99, 1, "x", day(9), 4)],
+        "bookings": [], "booking_events": [],
+    }
+    frame = lambda keep: {e: spark.createDataFrame([r for r in rows[e] if keep(e, r)], RAW_DDL[e]) for e in rows}
+    raw = frame(lambda e, r: True)
+    early = frame(lambda e, r: not (e in ("users", "chats") and r[3] == day(20)))
+    incremental_load(spark, early, scratch, as_of=NOW)
+    assert {r.message_id for r in read_table(spark, scratch, "fact_messages").collect()} == {12}
+    incremental_load(spark, raw, scratch, as_of=NOW)
+    full = build_warehouse(raw, as_of=NOW)
+    for table in ("dim_users", "dim_chats", "bridge_chat_members", "fact_messages", "fact_reactions"):
+        assert as_rows(read_table(spark, scratch, table).collect()) == as_rows(full[table].collect()), table
+    assert {r.message_id for r in full["fact_messages"].collect()} == {10, 11, 12}
