@@ -6,8 +6,11 @@ coordinates of a signature whatever the set's size; each coordinate keeps its
 earliest dart. Two sets agree in a coordinate with the probability of their
 weighted Jaccard similarity.
 
-Texts that agree in a whole band of coordinates meet in a bucket. Each is
-paired with a few leaders of the bucket first; every likely pair's similarity
+Texts that agree in a whole band of coordinates meet in a bucket. Bands are
+wide, so that texts well below the threshold seldom meet, and share
+coordinates, so that signatures stay short. Each text is paired with a few
+leaders of the bucket first, among them the one that meets most others, which
+is the likeliest to be what they were copied from; every likely pair's similarity
 is worked out exactly from the shingles, and what is linked shares a class.
 Buckets that still hold several classes go on with new and more leaders, until
 no two members of different classes are left uncompared. Most members share a
@@ -28,10 +31,11 @@ from tertulia.llm.common import broadcast, in_batches, keep
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS = 24
-BAND_ROWS = 4
-COORDINATES = BANDS * BAND_ROWS
-LEADERS = (0, 0x5DEECE66D1CE4E5B, 0x2545F4914F6CDD1D)
+COORDINATES = 96
+BAND_ROWS = 8
+#: The coordinates of each band, chosen once at random: 40 bands find 98 % of pairs at the threshold, half of those at 0.6.
+BANDS = [np.random.default_rng(i).permutation(COORDINATES)[:BAND_ROWS].tolist() for i in range(40)]
+LEADERS = (0, 0x5DEECE66D1CE4E5B)
 FIRST_BLOCK, LARGEST_BLOCK = 16, 512
 CHUNK = 512
 CACHED_WORDS = 500_000
@@ -197,7 +201,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _band(i: int) -> Column:
-    return F.xxhash64(F.lit(i), F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS))
+    return F.xxhash64(F.lit(i), *[F.substring("signature", 4 * c + 1, 4) for c in BANDS[i]])
 
 
 def _possibly_in(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -279,14 +283,14 @@ def _links_with(leaders: DataFrame, members: DataFrame, texts: DataFrame) -> Dat
     return keep(dealt.unionByName(sent).join(texts, "node").groupBy("bucket", "chunk").applyInArrow(run, "a long, b long"), "similar-pairs")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The rows with a key from id and text: the same in every scan, however the files are split."""
-    return docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+def _row() -> Column:
+    """A row's key, from id and text: the same in every scan, however the files are split."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
-def _classes(keyed: DataFrame) -> DataFrame:
+def _classes(docs: DataFrame) -> DataFrame:
     """row, doc_id and class, the key of one row of the class, for every row."""
-    rows = keyed.select(F.col("_row").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select(_row().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = keep(sign(rows, "row"), "signatures")
     # one node for each different word sequence; copies need no further comparison
     alike = keep(signed.groupBy(F.coalesce("digest", F.col("row").cast("string").cast("binary")).alias("digest")).agg(
@@ -294,12 +298,14 @@ def _classes(keyed: DataFrame) -> DataFrame:
     nodes = signed.where("digest is not null").join(alike.select(F.col("node").alias("row")), "row", "left_semi").select(
         F.col("row").alias("node"), "signature").dropDuplicates(["node"])
     nodes = keep(nodes, "text-signatures")
-    bands = nodes.select("node", F.explode(F.array(*[_band(i) for i in range(BANDS)])).alias("bucket"))
-    leaders = bands.groupBy("bucket").agg(
-        F.count("*").alias("n"), *[F.min(F.col("node").bitwiseXOR(F.lit(x))).alias(f"l{i}") for i, x in enumerate(LEADERS)]
-    ).where("n > 1").select("bucket", F.array_distinct(F.array(
-        *[F.col(f"l{i}").bitwiseXOR(F.lit(x)) for i, x in enumerate(LEADERS)])).alias("leaders"))
-    met = keep(bands.join(leaders, "bucket"), "shared-buckets")
+    bands = nodes.select("node", F.explode(F.array(*[_band(i) for i in range(len(BANDS))])).alias("bucket"))
+    sizes = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = keep(bands.join(sizes, "bucket"), "shared-buckets")
+    crowds = shared.groupBy("node").agg(F.sum("n").alias("crowd"))
+    leaders = shared.join(crowds, "node").groupBy("bucket").agg(
+        F.array_distinct(F.array(F.max(F.struct("crowd", "node"))["node"], *[
+            F.min(F.col("node").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in LEADERS])).alias("leaders"))
+    met = keep(shared.select("bucket", "node").join(leaders, "bucket"), "led-buckets")
     led = met.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
     pairs = led.select(F.col("node").alias("a"), F.explode("leaders").alias("b")).where("a != b")
     pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidate-pairs")
@@ -330,12 +336,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A text without a word, or null, is like no other. Repeated rows share a
     class. A class in which only null ids occur has a null class_id.
     """
-    members = _classes(_keyed(docs))
+    members = _classes(docs)
     return members.join(members.groupBy("class").agg(F.min("doc_id").alias("class_id")), "class").select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class of near copies, with all columns; which one, its hash decides."""
-    keyed = _keyed(docs)
-    chosen = _classes(keyed).select(F.col("class").alias("_row")).distinct()
-    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    key = "_row"
+    while key in docs.columns:
+        key = f"_{key}"
+    chosen = _classes(docs).select(F.col("class").alias(key)).distinct()
+    return docs.withColumn(key, _row()).join(chosen, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

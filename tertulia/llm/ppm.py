@@ -176,7 +176,8 @@ class Judge:
             self.costs[first : first + len(new)] = self.model.word_lengths([w.encode() for w in new])
         langs, scores = [], []
         for words in found:
-            if not words or not self.model.languages:
+            # signs such as ½ or ² count as word characters but are no letters
+            if not self.model.languages or not any(any(map(str.isalpha, w)) for w in words):
                 langs.append("und")
                 scores.append(0.0)
                 continue
