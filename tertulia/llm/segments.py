@@ -2,8 +2,8 @@
 
 A token's score is the logarithm of how much more likely it is in toxic text
 than in other text, under Dirichlet priors that hold the background
-frequencies, taken at the cautious end of its uncertainty and lowered by a
-constant drift, so that clean text sums to less and less. One pass over a
+frequencies, unless chance could explain it, and lowered by a constant drift,
+so that clean text sums to less and less. One pass over a
 text finds all its maximal segments. Extreme-value statistics give how many
 segments of such a score clean text of the same length would show by chance,
 and labelled documents turn this surprise into a probability.
@@ -28,6 +28,9 @@ MOST_LABELLED = 20_000
 MOST_TOKENS = 100_000
 PRIOR_TOKENS = 5_000.0
 DRIFT = 0.5
+#: A token scores by chance once in exp(3) models.
+CAUTION = 3.0
+COMMONER = 2.0
 CACHED_WORDS = 500_000
 STEMS = range(3, 9)
 _TOKEN = re.compile(r"[^\W_]+")
@@ -43,17 +46,21 @@ def forms(token: str) -> list[str]:
     return [token, *(f"{token[:n]}*" for n in STEMS if len(token) > n)]
 
 
-def log_odds(toxic: np.ndarray, other: np.ndarray, all_toxic: float, all_other: float) -> np.ndarray:
-    """Cautious log-odds of tokens counted in two sets, with a Dirichlet prior of the joint frequencies.
+def log_odds(toxic: np.ndarray, other: np.ndarray, all_toxic: float, all_other: float, compared: float) -> np.ndarray:
+    """Log-odds of tokens counted in two sets, with a Dirichlet prior of the joint frequencies.
 
-    Two standard errors, those of the counts alone, are taken off the distance
-    from 0: a word of few toxic documents and no other keeps a score, even or
-    very rare tokens get 0.
+    A token whose counts chance could explain gets 0. Counts as uneven as
+    its own have a probability below exp(-evidence) (Chernoff's bound), so
+    that among the ``compared`` tokens hardly one gets a score by chance,
+    while a word of a few toxic documents and no other keeps its score.
+    ``COMMONER`` is taken off the distance from 0: toxic text also differs in
+    language and topic, which makes harmless words a few times as frequent.
     """
-    prior = PRIOR_TOKENS * (toxic + other) / max(all_toxic + all_other, 1.0)
+    both, share = toxic + other, all_toxic / max(all_toxic + all_other, 1.0)
+    prior = PRIOR_TOKENS * both / max(all_toxic + all_other, 1.0)
     odds = np.log((toxic + prior) / (all_toxic + PRIOR_TOKENS)) - np.log((other + prior) / (all_other + PRIOR_TOKENS))
-    error = np.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))
-    return np.sign(odds) * np.maximum(np.abs(odds) - 2 * error, 0)
+    evidence = sum(n * np.log(np.maximum(n, 1) / np.maximum(both * p, 1e-9)) for n, p in ((toxic, share), (other, 1 - share)))
+    return np.where(evidence > math.log(max(compared, 1.0)) + CAUTION, np.sign(odds) * np.maximum(np.abs(odds) - COMMONER, 0), 0.0)
 
 
 def maximal_segments(scores: Iterator[tuple[int, float]], size: int, drift: float) -> list[tuple[int, int, float]]:
@@ -193,7 +200,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Toxi
     counts = counts.unionByName(
         stems.where("token is not null").groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     )
-    totals = counts.agg(F.sum("toxic"), F.sum("other")).first()
+    totals = counts.agg(F.sum("toxic"), F.sum("other"), F.count("*")).first()
     all_toxic, all_other = float(totals[0] or 0), float(totals[1] or 0)
     # a token needs several documents to stand out from its error, so the long tail stays on the executors
     rows = counts.where(F.col("toxic") + F.col("other") >= 4).orderBy(
@@ -201,7 +208,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Toxi
                * F.sqrt(F.col("toxic") + F.col("other"))), "token"
     ).limit(MOST_TOKENS).toPandas()
     toxic, other = rows["toxic"].to_numpy(dtype=float), rows["other"].to_numpy(dtype=float)
-    odds = log_odds(toxic, other, all_toxic, all_other)
+    odds = log_odds(toxic, other, all_toxic, all_other, totals[2])
     model = ToxicityModel(WordScores({w: float(o) for w, o in zip(rows["token"], odds) if o}), 1.0)
     shares = other / max(all_other, 1.0)
     model.rate = decay_rate(
