@@ -32,8 +32,8 @@ from tertulia.llm.common import broadcast, in_batches, keep
 WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 96
-BAND_ROWS = 8
-#: The coordinates of each band, chosen once at random: 40 bands find 98 % of pairs at the threshold, half of those at 0.6.
+BAND_ROWS = 6
+#: The coordinates of each band, chosen once at random: 40 bands find 99.9 % of the pairs at the threshold, half of those at 0.5.
 BANDS = [np.random.default_rng(i).permutation(COORDINATES)[:BAND_ROWS].tolist() for i in range(40)]
 LEADERS = (0, 0x5DEECE66D1CE4E5B)
 FIRST_BLOCK, LARGEST_BLOCK = 16, 512
@@ -234,8 +234,9 @@ def _sets_of(rows: DataFrame, some: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """bucket, node, component and n, the bucket's size, for members of buckets that hold several classes."""
-    now = members.select("bucket", "node").join(linked, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    """bucket, node, crowd, component and n, the bucket's size, for members of buckets that hold several classes."""
+    now = members.select("bucket", "node", "crowd").join(linked, "node", "left").select(
+        "bucket", "node", "crowd", F.coalesce("component", "node").alias("component"))
     several = now.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low != high").select("bucket", "n")
@@ -245,13 +246,12 @@ def _undecided(members: DataFrame, linked: DataFrame) -> DataFrame:
 def _next_leaders(members: DataFrame, block: int) -> DataFrame:
     """About ``block`` members of each bucket, all of a smaller one.
 
-    The member that meets most others over all its buckets is among them: it
-    is the likeliest to be what the others were copied from.
+    The member with the largest crowd, those it meets over all its buckets, is
+    among them: it is the likeliest to be what the others were copied from.
     """
-    crowds = members.groupBy("node").agg(F.sum("n").alias("crowd"))
     slot = F.when(F.col("n") <= block, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(block)))
     first = F.max(F.struct("crowd", "node", "component")).alias("first")
-    return keep(members.join(crowds, "node").groupBy("bucket", "n", slot.alias("slot")).agg(first).select(
+    return keep(members.groupBy("bucket", "n", slot.alias("slot")).agg(first).select(
         "bucket", "first.*", "n"), "leaders")
 
 
@@ -302,10 +302,11 @@ def _classes(docs: DataFrame) -> DataFrame:
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = keep(bands.join(sizes, "bucket"), "shared-buckets")
     crowds = shared.groupBy("node").agg(F.sum("n").alias("crowd"))
-    leaders = shared.join(crowds, "node").groupBy("bucket").agg(
+    shared = keep(shared.select("bucket", "node").join(crowds, "node"), "crowds")
+    leaders = shared.groupBy("bucket").agg(
         F.array_distinct(F.array(F.max(F.struct("crowd", "node"))["node"], *[
             F.min(F.col("node").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in LEADERS])).alias("leaders"))
-    met = keep(shared.select("bucket", "node").join(leaders, "bucket"), "led-buckets")
+    met = keep(shared.join(leaders, "bucket"), "led-buckets")
     led = met.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
     pairs = led.select(F.col("node").alias("a"), F.explode("leaders").alias("b")).where("a != b")
     pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidate-pairs")
