@@ -200,6 +200,18 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _merge_classes(linked: DataFrame, links: DataFrame) -> DataFrame:
+    """node and component after further links: only the classes at their ends are searched for what belongs together."""
+    ends = keep(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")), "link-ends")
+    between = links.join(ends.select(F.col("node").alias("a"), F.col("component").alias("x")), "a").join(
+        ends.select(F.col("node").alias("b"), F.col("component").alias("y")), "b").where("x != y").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    merged = components(between).select(F.col("node").alias("component"), F.col("component").alias("now"))
+    every = linked.unionByName(ends.join(linked, "node", "left_anti"))
+    return keep(every.join(merged, "component", "left").select("node", F.coalesce("now", "component").alias("component")), "classes-so-far")
+
+
 def _band(i: int) -> Column:
     return F.xxhash64(F.lit(i), *[F.substring("signature", 4 * c + 1, 4) for c in BANDS[i]])
 
@@ -319,8 +331,7 @@ def _classes(docs: DataFrame) -> DataFrame:
         leaders = _next_leaders(left, block)
         links = _links_with(leaders, left, texts)
         if not links.isEmpty():
-            known = linked.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-            linked = components(known.unionByName(links))
+            linked = _merge_classes(linked, links)
         left = _undecided(left.join(leaders, ["bucket", "node"], "left_anti"), linked)
         block = min(8 * block, LARGEST_BLOCK)
     classes = alike.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("class"))
