@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tertulia.session import keep_table
 
+# Positions up to which a task's candidates of one group are few enough to sort together.
+SHALLOW = 10_000
+
 
 def sequential_ids(df: DataFrame, order: list[Column], name: str = "rank", start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order``, which must be a total order.
@@ -50,6 +53,37 @@ def position_in_group(df: DataFrame, group: list[str], order: list[Column], name
     )
 
 
+def rows_at_positions(df: DataFrame, group: list[str], order: list[Column], after: int, upto: int,
+                      name: str = "pos", shallow: int = SHALLOW) -> DataFrame:
+    """Rows at the positions ``after + 1`` to ``upto`` of each group, in ``order``, which must be total within a group.
+
+    Near the start (``upto`` at most ``shallow``) each task sends on only its
+    first rows of a group. Deeper down, rows are dealt into ranges of the
+    order, their counts tell which ranges hold the positions, and only those
+    are sorted, each by itself: no task sorts a whole group.
+    """
+    if upto <= shallow:
+        ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return ranked.filter((F.col(name) <= upto) & (F.col(name) > after))
+    ranged = keep_table(
+        df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()), "ranges"
+    )
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    holding = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).filter(
+        (F.col("_before") < upto) & (F.col("_before") + F.col("_n") > after)
+    ).drop("_n")
+    matched = F.lit(True)
+    for g in group:
+        matched = matched & F.col(f"r.{g}").eqNullSafe(F.col(f"h.{g}"))
+    rows = ranged.alias("r").join(holding.alias("h"), matched & (F.col("r._range") == F.col("h._range"))).select(
+        "r.*", "h._before"
+    )
+    within = Window.partitionBy(*group, "_range").orderBy(*order)
+    placed = rows.withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("int"))
+    return placed.filter(F.col(name).between(after + 1, upto)).drop("_range", "_before")
+
+
 def with_previous(df: DataFrame, group: list[str], order: str, carry: list[str], prefix: str = "prev_") -> DataFrame:
     """Each row with the ``carry`` columns of the previous row of its group by ``order``.
 

@@ -7,10 +7,13 @@ anti joins against the parent keys (a NULL foreign key passes, ``0`` fails).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.schemas import LOAD_ORDER, TABLES, ForeignKey, TableModel
+from tertulia.session import keep_table
 
 
 def parent_keys(tables: dict[str, DataFrame], fk: ForeignKey) -> DataFrame:
@@ -33,6 +36,7 @@ def fk_violations(df: DataFrame, fk: ForeignKey, parents: DataFrame) -> DataFram
 
 
 BROKEN_COLUMN = "_broken"
+REMOVED_COLUMN = "_removed"
 
 
 def flag_broken_keys(model: TableModel, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -154,10 +158,8 @@ def _ids_frame(tables: dict[str, DataFrame], table: str, column: str, ids) -> Da
     return spark.createDataFrame([(int(i),) for i in ids], f"{column} bigint")
 
 
-def cascade_delete(
-    tables: dict[str, DataFrame], chat_ids=(), user_ids=()
-) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Apply the schema's ON DELETE rules for removed chats and users, transitively.
+def cascade_delete(tables: dict[str, DataFrame], chat_ids=(), user_ids=()) -> dict[str, DataFrame]:
+    """The rows that change when chats and users are removed under the schema's ON DELETE rules.
 
     Deleting a chat removes its members, messages, reactions and bookings;
     deleting a user removes their memberships, reactions and bookings and sets
@@ -167,49 +169,37 @@ def cascade_delete(
     rule exactly once, because each rule only points from a table to tables
     earlier in that order.
 
-    Returns ``(tables_after, nulled)`` where ``nulled[t]`` holds the keys of
-    rows that were kept with a column set NULL.
+    Returns by table the touched rows with all their columns and ``_removed``:
+    true for a row to remove, false for one that stays with a column set NULL.
     """
     gone_chats = _ids_frame(tables, "dim_chats", "chat_id", chat_ids)
     gone_users = _ids_frame(tables, "dim_users", "user_id", user_ids)
-    out = dict(tables)
-    nulled: dict[str, DataFrame] = {}
-    out["dim_users"] = tables["dim_users"].join(gone_users, "user_id", "left_anti")
-    out["dim_chats"] = tables["dim_chats"].join(gone_chats, "chat_id", "left_anti")
-    out["bridge_chat_members"] = (
-        tables["bridge_chat_members"].join(gone_chats, "chat_id", "left_anti").join(gone_users, "user_id", "left_anti")
-    )
-    msgs = tables["fact_messages"]
-    kept_msgs = msgs.join(gone_chats, "chat_id", "left_anti")
-    removed_msgs = msgs.select("message_id").join(kept_msgs.select("message_id"), "message_id", "left_anti")
-    flagged = kept_msgs.join(
-        gone_users.select(F.col("user_id").alias("sender_id"), F.lit(True).alias("_gone")), "sender_id", "left"
-    )
-    nulled["fact_messages"] = flagged.filter(F.col("_gone").isNotNull()).select("message_id")
-    out["fact_messages"] = flagged.withColumn(
-        "sender_id", F.when(F.col("_gone").isNull(), F.col("sender_id"))
-    ).select(*TABLES["fact_messages"].columns)
-    out["fact_reactions"] = (
-        tables["fact_reactions"]
-        .join(gone_chats, "chat_id", "left_anti")
-        .join(gone_users, "user_id", "left_anti")
-        .join(removed_msgs, "message_id", "left_anti")
-    )
-    bookings = (
-        tables["fact_bookings"].join(gone_chats, "chat_id", "left_anti").join(gone_users, "user_id", "left_anti")
-    )
-    removed_bookings = tables["fact_bookings"].select("booking_id").join(
-        bookings.select("booking_id"), "booking_id", "left_anti"
-    )
-    flagged_b = bookings.join(
-        removed_msgs.select(F.col("message_id"), F.lit(True).alias("_gone")), "message_id", "left"
-    )
-    nulled["fact_bookings"] = flagged_b.filter(F.col("_gone").isNotNull()).select("booking_id")
-    out["fact_bookings"] = flagged_b.withColumn(
-        "message_id", F.when(F.col("_gone").isNull(), F.col("message_id"))
-    ).select(*TABLES["fact_bookings"].columns)
-    out["fact_booking_events"] = tables["fact_booking_events"].join(removed_bookings, "booking_id", "left_anti")
-    return out, nulled
+
+    def touched(name: str, removed_with: dict[str, DataFrame], unset_with: dict[str, DataFrame] | None = None) -> DataFrame:
+        rows, unset_with = tables[name], unset_with or {}
+        for column, ids in (removed_with | unset_with).items():
+            rows = rows.join(ids.select(F.col(ids.columns[0]).alias(column), F.lit(True).alias(f"_gone_{column}")), column, "left")
+        gone = {column: F.col(f"_gone_{column}").isNotNull() for column in removed_with | unset_with}
+        rows = rows.filter(reduce(Column.__or__, gone.values())).withColumn(
+            REMOVED_COLUMN, reduce(Column.__or__, [gone[column] for column in removed_with]))
+        for column in unset_with:
+            rows = rows.withColumn(column, F.when(~gone[column], F.col(column)))
+        return keep_table(rows.select(*tables[name].columns, REMOVED_COLUMN), "deleted")
+
+    out = {
+        "dim_users": touched("dim_users", {"user_id": gone_users}),
+        "dim_chats": touched("dim_chats", {"chat_id": gone_chats}),
+        "bridge_chat_members": touched("bridge_chat_members", {"chat_id": gone_chats, "user_id": gone_users}),
+        "fact_messages": touched("fact_messages", {"chat_id": gone_chats}, {"sender_id": gone_users}),
+    }
+    gone_messages = out["fact_messages"].filter(REMOVED_COLUMN).select("message_id")
+    out["fact_reactions"] = touched(
+        "fact_reactions", {"chat_id": gone_chats, "user_id": gone_users, "message_id": gone_messages})
+    out["fact_bookings"] = touched(
+        "fact_bookings", {"chat_id": gone_chats, "user_id": gone_users}, {"message_id": gone_messages})
+    gone_bookings = out["fact_bookings"].filter(REMOVED_COLUMN).select("booking_id")
+    out["fact_booking_events"] = touched("fact_booking_events", {"booking_id": gone_bookings})
+    return out
 
 
 def table_sizes_before_after(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tertulia import DEFAULT_AS_OF
 from tertulia.session import keep_table
-from tertulia.functions.ranking import sequential_ids
+from tertulia.functions.ranking import rows_at_positions, sequential_ids
 from tertulia.functions.text import PY_WHITESPACE, is_missing_id
 from tertulia.operators.bookings import max_id
 
@@ -62,10 +62,7 @@ def list_page(tables: dict[str, DataFrame], page: int = 3, page_sizes: dict[str,
 
 def _child_page(df: DataFrame, resource: str, parent: str, order: list[Column], lo: int, hi: int,
                 cols: dict[str, Column]) -> DataFrame:
-    w = Window.partitionBy(parent).orderBy(*order)
-    ranked = df.withColumn("_rn", F.row_number().over(w))
-    # The upper bound makes this a per-parent top-k: rows past it are cut before the shuffle.
-    kept = ranked.filter((F.col("_rn") <= hi) & (F.col("_rn") > lo))
+    kept = rows_at_positions(df, [parent], order, lo, hi, "_rn")
     return kept.select(
         F.lit(resource).alias("resource"),
         F.col(parent).alias("parent_id"),

@@ -378,21 +378,18 @@ def cascade_delete(spark: SparkSession, tables_dir: str, chat_ids=(1,), user_ids
     """Remove chats and users with the schema's on-delete rules; report table sizes before and after.
 
     ``user_ids`` defaults to the three users with most messages (ties by lower
-    id). The resulting tables are written as a new warehouse version.
+    id). The warehouse in ``warehouse_dir`` then holds the loaded tables without them.
     """
     wh = warehouse_for(spark, tables_dir)
     if user_ids is None:
         top = R.top_users(wh.users, wh.messages, wh.reactions, k=3)
-        user_ids = top.select("user_id")
-    after, nulled = I.cascade_delete(wh.tables, chat_ids=chat_ids, user_ids=user_ids)
-    from concurrent.futures import ThreadPoolExecutor
-
+        user_ids = [row["user_id"] for row in top.select("user_id").collect()]
     root = warehouse_dir or scratch_path(spark, "warehouse")
-    # The rewritten tables are independent of each other once computed: write them side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(lambda name: write_table(after[name], root, name), W.LOAD_ORDER))
-    written = W.read_warehouse(spark, root)
-    return I.table_sizes_before_after(wh.tables, written.tables, nulled)
+    for name in W.LOAD_ORDER:
+        copy_table(spark, wh.root, root, name)
+    changes = LD.delete_cascading(spark, root, chat_ids, user_ids)
+    unset = {name: changes[name].filter(~F.col(I.REMOVED_COLUMN)) for name in ("fact_messages", "fact_bookings")}
+    return I.table_sizes_before_after(wh.tables, W.read_warehouse(spark, root).tables, unset)
 
 
 # --- bookings ------------------------------------------------------------------------------

@@ -10,12 +10,14 @@ Layout of a table under the warehouse root::
 
     <table>/data/version=<v>/created_day=<d>/part-*.parquet   partitioned facts
     <table>/data/version=<v>/part-*.parquet                   dimensions
+    <table>/removed/change=<v>/part-*.parquet                 keys of removed rows, with the folder each lies in
     <table>/manifest/version=<n>/part-*.parquet               (day, data_version, home)
     _joint/version=<n>/part-*.parquet                         manifests of several tables in one file
 
 An upsert that touches a few days writes only those days anew (a moved row's
 old and new day both count as touched); an append adds a folder with the new
-rows alone. A manifest may also list folders of another warehouse (``home``),
+rows alone. Rows are removed by listing their keys, which readers leave out; a
+later row with the same key lies in another folder and counts. A manifest may also list folders of another warehouse (``home``),
 so a table is copied without copying its rows. Tables that must change
 together are published by one joint manifest. Nothing is ever deleted;
 superseded data can be expired by retention. A table has one writer at a time.
@@ -35,6 +37,7 @@ from tertulia.schemas import TABLES, warehouse_schema
 
 _MANIFEST_DDL = "day date, data_version long, home string"
 JOINT_TABLES = ("fact_bookings", "fact_booking_events")
+FOLDER_COLUMN = "_folder"
 Entries = list[tuple]
 
 
@@ -47,6 +50,10 @@ class TableStore:
     def data_root(self) -> str:
         return f"{self.root.rstrip('/')}/{self.name}/data"
 
+    @property
+    def removed_root(self) -> str:
+        return f"{self.root.rstrip('/')}/{self.name}/removed"
+
     @property
     def manifest_root(self) -> str:
         return f"{self.root.rstrip('/')}/{self.name}/manifest"
@@ -90,9 +97,13 @@ def _current_manifest(spark: SparkSession, store: TableStore) -> tuple[int | Non
     return latest
 
 
+def _lists_removed(entry: tuple) -> bool:
+    return entry[2] is not None and entry[2].endswith("/removed")
+
+
 def _data_entries(store: TableStore, entries: Entries) -> Entries:
-    """Entries that name data; a row without any only records that the version exists."""
-    return [e for e in entries if e[1] is not None and (store.partition_by is None or e[0] is not None)]
+    """Entries that name data or removed keys; a row without either only records that the version exists."""
+    return [e for e in entries if e[1] is not None and (store.partition_by is None or e[0] is not None or _lists_removed(e))]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,23 +111,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_entries(spark, root, name, *_current_manifest(spark, TableStore(root, name)))
 
 
-def read_entries(spark: SparkSession, root: str, name: str, version: int | None, entries: Entries) -> DataFrame:
+def read_located(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a table with the folder each row lies in, as :func:`change_rows` needs it."""
+    return read_entries(spark, root, name, *_current_manifest(spark, TableStore(root, name)), located=True)
+
+
+def read_entries(spark: SparkSession, root: str, name: str, version: int | None, entries: Entries,
+                 located: bool = False) -> DataFrame:
     """Read a table version from its manifest entries ``(day, data_version, home)``."""
     store = TableStore(root, name)
     schema, part = store.schema(), store.partition_by
+    with_version = StructType([*schema.fields, StructField("version", LongType(), True)])
     out = None
-    data = _data_entries(store, entries) if version is not None else []
+    listed = _data_entries(store, entries) if version is not None else []
+    data = [e for e in listed if not _lists_removed(e)]
     for home in sorted({h or store.data_root for _, _, h in data}):
-        own = [(day, v) for day, v, h in data if (h or store.data_root) == home]
-        if part is None:
-            df = spark.read.schema(schema).parquet(*[f"{home}/version={v}" for _, v in own])
-        else:
-            with_version = StructType([*schema.fields, StructField("version", LongType(), True)])
-            df = spark.read.option("basePath", home).schema(with_version).parquet(
-                *[f"{home}/version={v}/{part}={day.isoformat()}" for day, v in own])
-        df = df.select(*schema.fieldNames())
+        paths = [f"{home}/version={v}" + (f"/{part}={day.isoformat()}" if part else "")
+                 for day, v, h in data if (h or store.data_root) == home]
+        df = spark.read.option("basePath", home).schema(with_version).parquet(*paths)
         out = df if out is None else out.unionByName(df)
-    return spark.createDataFrame([], schema) if out is None else out
+    if out is None:
+        out = spark.createDataFrame([], with_version)
+    if removed := [f"{e[2]}/change={e[1]}" for e in listed if _lists_removed(e)]:
+        key = [*TABLES[name].key, "version"]
+        keys = spark.read.schema(StructType([with_version[k] for k in key])).parquet(*removed)
+        out = out.join(keys, key, "left_anti")
+    return out.select(*schema.fieldNames(), *([F.col("version").alias(FOLDER_COLUMN)] if located else []))
 
 
 def _write_manifest(spark: SparkSession, store: TableStore, version: int, entries: Entries) -> None:
@@ -255,6 +275,21 @@ def append_rows(df: DataFrame, root: str, name: str) -> int:
     return version
 
 
+def change_rows(replaced: DataFrame, rows: DataFrame, root: str, name: str) -> None:
+    """Remove the ``replaced`` rows of a table and add ``rows``, in one step that writes nothing else.
+
+    ``replaced`` holds keys and folders as :func:`read_located` gives them.
+    """
+    spark, store = replaced.sparkSession, TableStore(root, name)
+    if replaced.isEmpty():
+        return
+    change = uuid.uuid4().int >> 66
+    replaced.select(*TABLES[name].key, F.col(FOLDER_COLUMN).alias("version")).write.parquet(
+        f"{store.removed_root}/change={change}")
+    version, entries = write_data(rows, root, name, append=True)
+    _write_manifest(spark, store, version, [*entries, (None, change, store.removed_root)])
+
+
 def export_report(df: DataFrame, path: str) -> None:
     """Save a report folder, replacing the previous copy of that report.
 

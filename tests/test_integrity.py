@@ -4,6 +4,10 @@ from pyspark.sql import functions as F
 
 from tertulia.operators import integrity as I
 from tertulia.plans import jobs
+from tertulia.plans.loads import delete_cascading
+from tertulia.plans.warehouse import read_warehouse
+from tertulia.schemas import LOAD_ORDER
+from tertulia.sources.warehouse import append_rows, copy_table, read_table
 
 
 def test_violation_rows_match_counts(spark, small):
@@ -17,14 +21,26 @@ def test_violation_rows_match_counts(spark, small):
     assert any(n > 0 for n in counts.values())
 
 
-def test_cascade_adds_no_foreign_key_violation(spark, small):
-    wh = jobs.warehouse_for(spark, small)
+def test_cascade_adds_no_foreign_key_violation(spark, small, tmp_path):
+    wh, root = jobs.warehouse_for(spark, small), str(tmp_path)
+    for name in LOAD_ORDER:
+        copy_table(spark, wh.root, root, name)
     users = wh.users.orderBy(F.desc("user_id")).limit(5).select("user_id")
-    after, nulled = I.cascade_delete(wh.tables, chat_ids=[1], user_ids=users)
+    gone = [r.user_id for r in users.collect()]
+    changes = delete_cascading(spark, root, [1], users)
+    after = read_warehouse(spark, root).tables
     before = {(r.table, r.constraint): r.violations for r in I.check_constraints(wh.tables).collect()}
     now = {(r.table, r.constraint): r.violations for r in I.check_constraints(after).collect()}
     for key, n in now.items():
         if key[1].startswith("fk_"):
             assert n <= before[key], key
     assert after["dim_chats"].filter("chat_id = 1").count() == 0
-    assert after["fact_messages"].filter("chat_id = 1").count() == 0
+    messages = wh.messages.filter("chat_id != 1").withColumn(
+        "sender_id", F.when(~F.col("sender_id").isin(gone), F.col("sender_id")))
+    assert after["fact_messages"].exceptAll(messages).isEmpty() and messages.exceptAll(after["fact_messages"]).isEmpty()
+    # only changed rows were written
+    written = spark.read.parquet(f"{root}/fact_messages/data").count()
+    assert written == changes["fact_messages"].filter("not _removed").count() < wh.messages.count()
+    # a removed row that is loaded again counts
+    append_rows(wh.chats.filter("chat_id = 1"), root, "dim_chats")
+    assert read_table(spark, root, "dim_chats").filter("chat_id = 1").count() == 1

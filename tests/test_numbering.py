@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tertulia.functions.ranking import sequential_ids, with_previous
+from tertulia.functions.ranking import rows_at_positions, sequential_ids, with_previous
 
 
 def wide(spark, rows):
@@ -23,3 +23,17 @@ def test_previous_row_is_that_of_a_window(spark):
     joined = with_previous(df, ["series"], "key", ["key"]).select("series", "key", "prev_key")
     plain = df.select("series", "key", F.lag("key").over(Window.partitionBy("series").orderBy("key")).alias("prev_key"))
     assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
+
+
+def test_deep_positions_are_those_of_a_window(spark):
+    # one group holds most rows, many tie in time, and one group has no key
+    df = spark.range(60_000, numPartitions=8).select(
+        F.when(F.col("id") % 50 == 0, F.lit(None)).when(F.col("id") % 7 == 0, F.col("id") % 5).otherwise(9).alias("chat"),
+        (F.xxhash64("id") % 20).alias("at"), "id")
+    order = [F.desc("at"), F.desc("id")]
+    plain = df.withColumn("pos", F.row_number().over(Window.partitionBy("chat").orderBy(*order)))
+    for after, upto in ((0, 10), (1_000, 1_250), (40_000, 70_000), (90_000, 90_010)):
+        wanted = plain.filter(F.col("pos").between(after + 1, upto))
+        for shallow in (0, 100_000):
+            got = rows_at_positions(df, ["chat"], order, after, upto, shallow=shallow).select(*plain.columns)
+            assert got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty()
