@@ -28,3 +28,12 @@ def test_valid_messages_load(spark, small):
     known = raw["chats"].select(raw["chats"].id.alias("chat_id")).where("chat_id != 0")
     # the report counts the rows received for the messages that are kept, repeats included
     assert 0 < loaded["messages"] <= raw["messages"].join(known, "chat_id", "left_semi").count()
+
+
+def test_each_broken_rule_is_named(spark):
+    good = "2024-01-01T10:00:00Z"
+    rows = [(1, 7, 3, "hi", good, None), (2, 7, 3, "", good, good), (3, 7, 3, None, good, None), (4, 7, 3, "hi", good, "soon"),
+            (5, 7, 3, "hi", good, ""), (6, 0, 3, "hi", good, None), (7, 7, None, "hi", good, None), (8, 7, 3, "hi", None, None)]
+    raw = spark.createDataFrame(rows, "seq long, id long, chat_id long, body string, created_at string, edited_at string")
+    assert [r[0] for r in raw.orderBy("seq").select(invalid_message_rule()).collect()] == [
+        None, None, "missing body", "invalid edited_at", "invalid edited_at", "missing id", "missing chat_id", "invalid created_at"]
