@@ -116,3 +116,9 @@ def test_rows_that_land_before_their_parents_are_loaded_with_them(spark, scratch
     for table in ("dim_users", "dim_chats", "bridge_chat_members", "fact_messages", "fact_reactions"):
         assert as_rows(read_table(spark, scratch, table).collect()) == as_rows(full[table].collect()), table
     assert {r.message_id for r in full["fact_messages"].collect()} == {10, 11, 12}
+
+
+def test_rows_are_dealt_out_before_they_are_sorted(spark):
+    batch = spark.createDataFrame([(0, 1, "a", "A", None)], "seq long, user_id long, handle string, display_name string, created_at timestamp")
+    plan = upsert_users(None, batch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("SortAggregate") < plan.index("Exchange")
