@@ -196,3 +196,21 @@ def test_base_scores_and_repetition(corpus, odd_docs):
     held_out = [r for r in rows if r.doc_id % 10 == 0]
     assert held_out and sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert mixing.score_texts(odd_docs, "doc_id != 4").count() == 9
+
+
+def test_followers_are_chosen_after_all_are_counted(spark):
+    # made-up texts in two parts: "least" comes second in each, but first over both
+    texts = [["we want more"] * 3 + ["we want least"] * 2, ["we want most"] * 3 + ["we want least"] * 2]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 2).flatMap(lambda part: [(t,) for t in part]), "text string")
+    table = mixing.learn_followers(docs, "true", 30)
+    for last, found in (("least", True), ("more", False), ("most", False)):
+        kind, right = table.foretold(mixing.Hashes().followers(mixing.words_of(f"we want {last}")), False)
+        assert kind[0] >= 0 and right[0] == found
+
+
+def test_shared_beginnings_cost_each_word_the_same():
+    rng = np.random.default_rng(7)
+    counts = rng.integers(0, 9, (2, mixing.PREDICTORS, 1 << 15)).astype(np.float32)
+    mixer = mixing.Mixer(*counts, np.full((mixing.GATES, mixing.PREDICTORS), 0.3), np.full((mixing.GATES, mixing.STEPS), 0.5))
+    words = [b"\n", b"in", b"inn", b"inner", b"inner", b"other", b"others"]
+    assert mixer.costs(words) == pytest.approx([mixer.costs([w])[0] for w in words])
