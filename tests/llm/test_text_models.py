@@ -176,6 +176,16 @@ def test_copies_alike_only_through_their_original_share_a_class(spark):
     assert len(found) == 401 and {r.class_id for r in found} == {0}
 
 
+def test_near_copies_are_compared_with_few_others(spark, monkeypatch):
+    words = [f"w{i}" for i in range(200)]  # copies of one made-up text, each with another word changed
+    rows = [(i, " ".join(words[:i] + ["changed"] + words[i + 1:])) for i in range(200)]
+    compared, real = [], darts._pairs_that
+    monkeypatch.setattr(darts, "_pairs_that", lambda pairs, *more: compared.append(pairs.count()) or real(pairs, *more))
+    found = darts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0} and len(found) == 200
+    assert max(compared) <= 4 * len(rows)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     elements = rng.integers(1, 2**63, 300).astype(np.uint64)
