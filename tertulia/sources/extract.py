@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tertulia.schemas import RAW_DDL
@@ -51,13 +52,17 @@ def by_landing(pages: DataFrame) -> Ask:
     """Answers from landed pages (resource, parent_id, page, value).
 
     A listing that wasn't landed is empty; a page missing from a landed one fails the run.
+    Only pages of the resources asked for are joined, and first pages apart from later ones,
+    so that an extract moves each landed page about once.
     """
 
     def ask(requests: DataFrame) -> DataFrame:
         same = [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in PAGE]
+        kinds = requests.select("resource", (F.col("page") == 1).alias("first")).distinct().collect()  # a few names
+        wanted = reduce(Column.__or__, [(F.col("resource") == k["resource"]) & ((F.col("page") == 1) == k["first"]) for k in kinds], F.lit(False))
         missing = F.when(F.col("r.page") == 1, F.lit('{"items": [], "total_pages": 0}')).otherwise(
             F.raise_error(F.concat_ws(" ", F.lit("no page"), *[F.col(f"r.{c}").cast("string") for c in PAGE])))
-        return requests.alias("r").join(pages.alias("p"), same[0] & same[1] & same[2], "left").select(
+        return requests.alias("r").join(pages.where(wanted).alias("p"), same[0] & same[1] & same[2], "left").select(
             *[F.col(f"r.{c}").alias(c) for c in PAGE], F.coalesce("p.value", missing).alias("value"))
 
     return ask

@@ -80,3 +80,12 @@ def test_landed_pages_and_their_ends(spark):
     assert [p for _, p in sizes(("messages", 7))] == [1, 2, 3, 4, 5, 6, 7]
     with pytest.raises(PySparkException, match="no page chats 2"):
         sizes(("chats", None))
+
+
+def test_only_the_resources_asked_for_are_read(spark, scratch):
+    rows = [(name, None, page, '{"items": []}') for name in ("users", "chats") for page in (1, 2)]
+    spark.createDataFrame(rows, "resource string, parent_id bigint, page int, value string").write.parquet(f"{scratch}/landed")
+    landed = spark.read.parquet(f"{scratch}/landed")
+    requests = spark.createDataFrame([("users", None, 1)], "resource string, parent_id bigint, page int")
+    plan = by_landing(landed)(requests)._jdf.queryExecution().optimizedPlan().toString()
+    assert "= users)" in plan and "= 1)" in plan
