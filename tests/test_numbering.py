@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tertulia.functions import ranking
 from tertulia.functions.ranking import rows_at_positions, sequential_ids, with_previous
 
 
@@ -18,6 +19,14 @@ def test_many_wide_rows_get_exactly_one_to_n(spark):
     assert tuple(got) == (n, n, 1, n)
 
 
+def test_numbering_shuffles_rows_once(spark, monkeypatch):
+    plans, real = [], ranking.keep_table
+    monkeypatch.setattr(ranking, "keep_table", lambda df, label: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString() + df._jdf.queryExecution().executedPlan().toString()) or real(df, label))
+    assert sequential_ids(wide(spark, 100), [F.col("key")]).count() == 100
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1
+
+
 def test_previous_row_is_that_of_a_window(spark):
     df = wide(spark, 200_000)
     joined = with_previous(df, ["series"], "key", ["key"]).select("series", "key", "prev_key")
