@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from tertulia import DEFAULT_AS_OF
 from tertulia.operators import cleanse
-from tertulia.operators.integrity import BROKEN_COLUMN, flag_broken_keys
+from tertulia.operators.integrity import BROKEN_COLUMN, flag_broken_keys, parent_keys, unknown_keys
 from tertulia.operators.merge import ROWS_COLUMN, merge
 from tertulia.schemas import ENTITY_OF, LOAD_ORDER, TABLES
+from tertulia.session import keep_table
 
 #: Load order in levels: each table's parents are in earlier levels.
 LOAD_LEVELS = (
@@ -103,19 +104,25 @@ def cleansed_batch(
     loaded: dict[str, DataFrame],
     as_of: datetime,
     strict_messages: bool = False,
+    unknown: DataFrame | None = None,
 ) -> DataFrame:
-    """Cleansed rows of one entity, restricted to children of loaded parents."""
+    """Cleansed rows of one entity, restricted to children of loaded parents.
+
+    ``unknown`` holds the raw rows' ids that name no parent (:func:`unknown_keys`), if they were looked up before.
+    """
     entity = ENTITY_OF[table]
     src = raw[entity]
     if table == "dim_users":
         return cleanse.clean_users(src, as_of)
     if table == "dim_chats":
         return cleanse.clean_chats(src, as_of)
-    chats = loaded["dim_chats"].select("chat_id")
+    chats, having = loaded["dim_chats"].select("chat_id"), "left_semi"
+    if unknown is not None:  # far fewer than the chats
+        chats, having = unknown.filter(F.col("column") == "chat_id").select(F.col("id").alias("chat_id")), "left_anti"
     if table == "bridge_chat_members":
-        return cleanse.clean_members(src, as_of).join(chats, "chat_id", "left_semi")
+        return cleanse.clean_members(src, as_of).join(chats, "chat_id", having)
     if table == "fact_messages":
-        return cleanse.clean_messages(src, as_of, strict=strict_messages).join(chats, "chat_id", "left_semi")
+        return cleanse.clean_messages(src, as_of, strict=strict_messages).join(chats, "chat_id", having)
     if table == "fact_reactions":
         return cleanse.clean_reactions(src, loaded["fact_messages"], as_of)
     if table == "fact_bookings":
@@ -131,6 +138,7 @@ def merged_batch(
     loaded: dict[str, DataFrame],
     target: DataFrame | None = None,
     frozen: tuple[str, ...] | None = None,
+    unknown: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` and flag rows whose foreign keys name no loaded parent.
 
@@ -139,7 +147,7 @@ def merged_batch(
     """
     model = TABLES[table]
     merged = merge(model, batch, target, frozen=frozen, count_rows=True)
-    return flag_broken_keys(model, merged, loaded)
+    return flag_broken_keys(model, merged, loaded, unknown)
 
 
 def build_warehouse(
@@ -220,8 +228,9 @@ def full_load(
     Each table is merged into its stored version, its foreign-key violations
     are quarantined beside it (with the rule broken), and it is written as a
     new version all-or-nothing; facts are partitioned by ``created_day``.
-    The merged table is persisted once and feeds both the table write and the
-    quarantine write; children then read their parents back from storage.
+    The merged table is kept in the shared folder and feeds both the table
+    write and the quarantine write; held in memory, it would leave the sorts
+    too little and make them spill. Children then read their parents back from storage.
     Running the load again over the same input leaves the same warehouse and
     counts, because every upsert is idempotent. Quarantined rows are kept per
     table version, so those of one load can be told from those of a rerun. Returns the warehouse as
@@ -229,8 +238,6 @@ def full_load(
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from pyspark import StorageLevel
-
     from tertulia.sources.warehouse import manifest_of, read_entries
 
     loaded: dict[str, DataFrame] = {}
@@ -238,15 +245,22 @@ def full_load(
     max_keys: dict[str, int] = {}
 
     def load_one(table: str) -> tuple[str, DataFrame, int]:
-        batch = cleansed_batch(table, raw, loaded, as_of, strict_messages=strict_messages)
         frozen = () if (table == "fact_messages" and overwrite_owner) else None
         known = manifest_of(spark, root, table)
-        target = read_entries(spark, root, table, *known)
-        flagged = merged_batch(table, batch, loaded, target=target if known[0] is not None else None, frozen=frozen)
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        target = read_entries(spark, root, table, *known) if known[0] is not None else None
+        model = TABLES[table]
+        unknown = None
+        if model.foreign_keys:
+            # Cleansing leaves these ids as they are, so the raw rows show which name no parent.
+            rows = raw[ENTITY_OF[table]]
+            if table == "fact_reactions":
+                rows = rows.drop("message_id")  # cleansing joins the messages anyway
+            unknown = unknown_keys([rows] if target is None else [rows, target],
+                                   {fk.column: parent_keys(loaded, fk) for fk in model.foreign_keys})
+        batch = cleansed_batch(table, raw, loaded, as_of, strict_messages, unknown)
+        flagged = keep_table(merged_batch(table, batch, loaded, target, frozen, unknown), "merged")
         kept = flagged.filter(F.col(BROKEN_COLUMN).isNull())
         obs = Observation(f"load_{table}")
-        model = TABLES[table]
         observed = [F.coalesce(F.sum(ROWS_COLUMN), F.lit(0)).alias("rows")]
         if len(model.key) == 1:
             observed.append(F.coalesce(F.max(model.key[0]), F.lit(0)).alias("max_key"))
@@ -255,11 +269,10 @@ def full_load(
         rows = int(metrics.get("rows", 0) or 0)
         if "max_key" in metrics:
             max_keys[table] = int(metrics["max_key"] or 0)
-        if TABLES[table].foreign_keys:
+        if model.foreign_keys:
             flagged.filter(F.col(BROKEN_COLUMN).isNotNull()).select(
-                *TABLES[table].columns, F.col(BROKEN_COLUMN).alias("constraint")
+                *model.columns, F.col(BROKEN_COLUMN).alias("constraint")
             ).write.parquet(f"{root.rstrip('/')}/_quarantine/{table}/version={version}")
-        flagged.unpersist()
         return table, read_entries(spark, root, table, version, entries), rows
 
     # Tables of one level depend only on earlier levels, so their jobs run side by side.
