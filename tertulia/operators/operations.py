@@ -19,6 +19,7 @@ from tertulia.session import keep_table
 from tertulia.functions.ranking import rows_at_positions, sequential_ids
 from tertulia.functions.text import PY_WHITESPACE, is_missing_id
 from tertulia.operators.bookings import max_id
+from tertulia.operators.integrity import flag_unknown, unknown_keys
 
 # Listing orders and page-size limits of the top-level resources:
 # resource -> (table, id column, order, default page size, largest page size).
@@ -203,19 +204,19 @@ def append_messages(chats: DataFrame, users: DataFrame, messages: DataFrame, req
                     last_message_id: int | None = None) -> DataFrame:
     """Accept message requests whose chat, sender and reply target exist; number them in seq order.
 
-    Each check is a left join against a distinct key set; membership is not checked.
+    The ids that name nothing are found first and flag the requests, so message
+    texts need not be shuffled for the checks; membership is not checked.
     """
-    chat_keys = chats.select("chat_id", F.lit(True).alias("_chat"))
-    user_keys = users.select(F.col("user_id").alias("sender_id"), F.lit(True).alias("_sender"))
-    msg_keys = messages.select(F.col("message_id").alias("reply_to_id"), F.lit(True).alias("_reply"))
-    checked = (
-        requests.join(chat_keys, "chat_id", "left").join(user_keys, "sender_id", "left")
-        .join(msg_keys, "reply_to_id", "left")
-    )
+    parents = {"chat_id": chats.select("chat_id"), "sender_id": users.select("user_id"),
+               "reply_to_id": messages.select("message_id")}
+    unknown = unknown_keys([requests], parents)
+    checked = requests
+    for column in parents:
+        checked = flag_unknown(checked, column, unknown, f"_no_{column}")
     outcome = (
-        F.when(F.col("_chat").isNull(), F.lit("chat_not_found"))
-        .when(F.col("_sender").isNull(), F.lit("sender_not_found"))
-        .when(F.col("reply_to_id").isNotNull() & F.col("_reply").isNull(), F.lit("reply_not_found"))
+        F.when(F.col("chat_id").isNull() | F.col("_no_chat_id").isNotNull(), F.lit("chat_not_found"))
+        .when(F.col("sender_id").isNull() | F.col("_no_sender_id").isNotNull(), F.lit("sender_not_found"))
+        .when(F.col("_no_reply_to_id").isNotNull(), F.lit("reply_not_found"))
         .otherwise(F.lit("created"))
     )
     tagged = checked.withColumn("outcome", outcome)
@@ -224,7 +225,7 @@ def append_messages(chats: DataFrame, users: DataFrame, messages: DataFrame, req
         "message_id", (F.lit(base) + F.col("_rank")).cast("long")
     ).drop("_rank")
     rejected = tagged.filter(F.col("outcome") != "created").withColumn("message_id", F.lit(None).cast("long"))
-    return created.unionByName(rejected).drop("_chat", "_sender", "_reply")
+    return created.unionByName(rejected).drop(*[f"_no_{column}" for column in parents])
 
 
 def apply_reaction_changes(reactions: DataFrame, messages: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tertulia.operators import integrity
+from tertulia.operators.operations import append_messages
 from tertulia.plans import warehouse
 from tertulia.session import keep_table, scratch_path
 from tertulia.sources.tables import read_raw_tables
@@ -36,6 +37,18 @@ def kept_plans(monkeypatch):
     return plans
 
 
+def test_requests_are_checked_without_shuffling_their_texts(spark, parents_too_large_to_broadcast):
+    ids = keep_table(spark.range(1, 50_001), "ids")
+    requests = keep_table(spark.createDataFrame(  # requests made up for the test
+        [(0, 1, 1, "a", None), (1, 60_000, 1, "b", None), (2, 1, None, "c", None), (3, 1, 2, "d", 60_000), (4, 2, 3, "e", 7)],
+        "seq bigint, chat_id bigint, sender_id bigint, body string, reply_to_id bigint"), "requests")
+    out = append_messages(ids.select(F.col("id").alias("chat_id")), ids.select(F.col("id").alias("user_id")),
+                          ids.select(F.col("id").alias("message_id")), requests, last_message_id=50_000)
+    assert "SortMergeJoin" not in plan_of(out)
+    assert [tuple(r) for r in out.orderBy("seq").select("outcome", "message_id").collect()] == [
+        ("created", 50_001), ("chat_not_found", None), ("sender_not_found", None), ("reply_not_found", None), ("created", 50_002)]
+
+
 def test_load_moves_messages_by_their_key_alone(spark, small, kept_plans, parents_too_large_to_broadcast):
     raw = read_raw_tables(spark, small)
     # users made up for the test: too many to broadcast
