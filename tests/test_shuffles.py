@@ -59,3 +59,12 @@ def test_load_moves_messages_by_their_key_alone(spark, small, kept_plans, parent
     warehouse.full_load(spark, raw, scratch_path(spark, "warehouse"))
     messages = [p for p in kept_plans["merged"] if "sender_id" in p]
     assert len(messages) == 1 and "SortMergeJoin" not in messages[0]
+
+
+def test_deleting_listed_users_does_not_shuffle_the_tables(spark, kept_plans, parents_too_large_to_broadcast):
+    def empty(name):
+        return spark.createDataFrame([], warehouse.read_table(spark, scratch_path(spark, "none"), name).schema)
+
+    changes = integrity.cascade_delete({name: empty(name) for name in warehouse.LOAD_ORDER}, [1], [2])
+    assert changes["fact_messages"].isEmpty()
+    assert all("SortMergeJoin" not in plan for plan in kept_plans["deleted"][:4])
